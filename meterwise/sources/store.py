@@ -90,3 +90,27 @@ class RequestStore:
             incoming = old.select(*columns).unionByName(incoming)
         merged = current_requests(incoming).withColumn("bucket", self._bucket())
         overwrite_partitions(self.spark, merged, self.path, "bucket", buckets, self.staging_root)
+
+
+def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], part_col: str,
+                staging_root: str, delete_keys: DataFrame | None = None) -> None:
+    """Replace the rows of ``keys`` found in ``rows`` (and drop ``delete_keys``) in a partitioned table.
+
+    Only the partitions holding the new rows or the deleted keys are read and
+    rewritten.
+    """
+    touched_df = rows.select(part_col)
+    if delete_keys is not None:
+        touched_df = touched_df.unionByName(delete_keys.select(part_col))
+    touched = sorted(r[0] for r in touched_df.distinct().collect() if r[0] is not None)
+    if not touched:
+        return
+    out = rows
+    if table_exists(spark, path):
+        gone = rows.select(*keys)
+        if delete_keys is not None:
+            gone = gone.unionByName(delete_keys.select(*keys))
+        kept = (spark.read.parquet(path).filter(F.col(part_col).isin(*touched))
+                .join(gone.distinct(), keys, "left_anti"))
+        out = kept.select(*rows.columns).unionByName(rows)
+    overwrite_partitions(spark, out, path, part_col, touched, staging_root)
