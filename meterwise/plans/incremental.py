@@ -24,6 +24,13 @@ from meterwise.sources.tables import RawTables
 
 REQUEST_COLUMNS = [f.name for f in schemas.API_REQUESTS.fields]
 
+# The merged request table: the latest delivery of every request_id.
+UPSERT_REQUESTS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY ingested_at DESC) AS rn FROM api_requests)
+WHERE rn = 1
+"""
+
 
 def arrival_batches(requests: DataFrame, n_batches: int) -> list[DataFrame]:
     """Split a request table into ``n_batches`` consecutive ranges of ingested_at.
