@@ -20,9 +20,6 @@ from meterwise.session import checkpoint_root
 from meterwise.sources.publish import current_paths, publish, read_published
 from meterwise.sources.tables import table_path
 
-# Files written per fact date: a date's rows are spread over this many
-# writer tasks, so one busy date never lands on a single task.
-FILES_PER_DATE = 4
 
 STAGING_VIEWS = {
     "stg_api_requests": ("api_requests", [f.name for f in schemas.REQUEST_CONTRACT.fields]),
@@ -40,10 +37,14 @@ def default_mart_root(spark: SparkSession, base_dir: str, layer: str) -> str:
     return f"{checkpoint_root(spark)}/meterwise/{layer}/{tag}"
 
 
-def spread_by_date(fact: DataFrame, files_per_date: int = FILES_PER_DATE) -> DataFrame:
-    """Hash-partition the fact on (date, request bucket) for a date-partitioned write."""
-    bucket = F.pmod(F.xxhash64("request_id"), F.lit(files_per_date))
-    return fact.repartition(F.col("date_key"), bucket)
+def spread_by_date(fact: DataFrame) -> DataFrame:
+    """Group fact rows by date for a date-partitioned write.
+
+    The rebalance hint lets adaptive execution size the writer tasks: small
+    dates share a task (few files), and a date holding a large share of the
+    rows is split across several tasks instead of landing on one.
+    """
+    return fact.hint("rebalance", "date_key")
 
 
 def publish_star(spark: SparkSession, star: StarMart, root: str) -> str:

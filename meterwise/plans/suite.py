@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from meterwise import schemas
 from meterwise.operators import quality
-from meterwise.plans.build import FILES_PER_DATE, default_mart_root, spread_by_date
+from meterwise.plans.build import default_mart_root, spread_by_date
 from meterwise.plans.checks import TABLE_KEYS, WAREHOUSE_TABLES
 from meterwise.plans.marts import SnowflakeMart, StarMart
 from meterwise.sources.publish import commit_build, stage_build
@@ -119,9 +119,9 @@ def quality_suite(spark: SparkSession, base_dir: str, root: str | None = None) -
     star = StarMart.from_folder(spark, base_dir)
     sf = SnowflakeMart(star)
     star_tables = dict(star.tables())
-    star_tables["fct_api_requests"] = spread_by_date(star_tables["fct_api_requests"], FILES_PER_DATE)
+    star_tables["fct_api_requests"] = spread_by_date(star_tables["fct_api_requests"])
     sf_tables = dict(sf.tables())
-    sf_tables["fct_api_requests_sf"] = spread_by_date(sf_tables["fct_api_requests_sf"], FILES_PER_DATE)
+    sf_tables["fct_api_requests_sf"] = spread_by_date(sf_tables["fct_api_requests_sf"])
     contracts = schemas.MART_CONTRACTS
     star_build = stage_build(spark, f"{root}/star", star_tables, {"fct_api_requests": "date_key"}, contracts)
     sf_build = stage_build(spark, f"{root}/snowflake", sf_tables, {"fct_api_requests_sf": "date_key"}, contracts)

@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", app_name: str = "meterwise",
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**SQL_SETTINGS, **(extra or {})}.items():
         builder = builder.config(key, value)
