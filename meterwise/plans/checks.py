@@ -10,6 +10,7 @@ from meterwise.operators.dimensions import dim_companies
 from meterwise.operators.facts import unresolved_requests
 from meterwise.plans.marts import SnowflakeMart, StarMart
 from meterwise.plans.reports import STAR_FACT_SQL
+from meterwise.session import run_folder
 from meterwise.sources.tables import RawTables
 
 WAREHOUSE_TABLES = ["api_requests", "users", "model_catalog", "endpoints", "calendar_days"]
@@ -170,11 +171,16 @@ def unmatched_requests(spark: SparkSession, base_dir: str) -> DataFrame:
                                raw.calendar_days.select("date_key").distinct())
 
 
-def load_constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every raw row breaking a load constraint, with its rule."""
+def load_constraint_violations(spark: SparkSession, base_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every raw row breaking a load constraint, with its rule, written to a quarantine folder.
+
+    The rows are written partitioned by table and read back from there.
+    """
     raw = RawTables(spark, base_dir)
     frames = [quality.constraint_violations(t, raw.table(t)) for t in WAREHOUSE_TABLES]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
-    return out
+    quarantine_dir = quarantine_dir or run_folder(spark, "quarantine")
+    out.write.mode("errorifexists").partitionBy("table_name").parquet(quarantine_dir)
+    return spark.read.parquet(quarantine_dir).select("table_name", "row_key", "rule")
