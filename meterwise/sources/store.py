@@ -17,7 +17,10 @@ from pyspark.sql import types as T
 
 from meterwise.operators.requests import current_requests
 
-REQUEST_BUCKETS = 16
+
+def default_buckets(spark: SparkSession) -> int:
+    """Hash buckets of a keyed store: one per shuffle partition of the session."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -57,8 +60,9 @@ class RequestStore:
     order, gives the same table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, staging_root: str, buckets: int = REQUEST_BUCKETS):
-        self.spark, self.path, self.staging_root, self.buckets = spark, path, staging_root, buckets
+    def __init__(self, spark: SparkSession, path: str, staging_root: str, buckets: int | None = None):
+        self.spark, self.path, self.staging_root = spark, path, staging_root
+        self.buckets = buckets or default_buckets(spark)
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("request_id"), F.lit(self.buckets)).cast("int")
