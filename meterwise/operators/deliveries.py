@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.functions.keys import date_key
+from meterwise.functions.times import ntz_micros
 
 LATE_AFTER_SECONDS = 3600
 
@@ -19,8 +20,7 @@ def late_arrivals_report(requests: DataFrame) -> DataFrame:
     per_request = requests.groupBy("request_id").agg(
         F.max_by("request_timestamp", "ingested_at").alias("request_timestamp"),
         F.min("ingested_at").alias("first_ingested_at"))
-    micros = (F.unix_micros(F.col("first_ingested_at").cast("timestamp"))
-              - F.unix_micros(F.col("request_timestamp").cast("timestamp")))
+    micros = ntz_micros("first_ingested_at") - ntz_micros("request_timestamp")
     delay = F.floor(micros / F.lit(1_000_000)).cast("bigint")
     with_delay = per_request.select(date_key("request_timestamp").alias("date_key"), delay.alias("_delay"),
                                     "first_ingested_at", "request_timestamp")

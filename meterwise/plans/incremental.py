@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterwise import schemas
 from meterwise.functions.keys import date_key
+from meterwise.functions.times import ntz_micros
 from meterwise.operators import dimensions as dims
 from meterwise.operators.facts import FACT_COLUMNS, build_fact
 from meterwise.operators.requests import current_requests
@@ -38,7 +39,7 @@ def arrival_batches(requests: DataFrame, n_batches: int) -> list[DataFrame]:
     The boundaries are approximate quantiles of the arrival time (a few
     scalars); every row falls in exactly one batch.
     """
-    micros = F.unix_micros(F.col("ingested_at").cast("timestamp"))
+    micros = ntz_micros("ingested_at")
     if n_batches <= 1:
         return [requests]
     probs = [i / n_batches for i in range(1, n_batches)]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwise import schemas
+from meterwise.functions.times import instant_as_ntz, ntz_as_instant
 from meterwise.operators.quality import ACCEPTED_HTTP_STATUS
 from meterwise.operators.requests import current_requests
 from meterwise.plans.incremental import REQUEST_COLUMNS, FactRefresher
@@ -82,8 +83,8 @@ def quality_counts(stream: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = stream.join(known, "model_id", "left")
     bad_status = F.col("http_status").isNull() | ~F.col("http_status").isin(*ACCEPTED_HTTP_STATUS)
     late = F.col("ingested_at") > F.col("request_timestamp") + F.expr(f"INTERVAL {LATE_ARRIVAL_SECONDS} SECONDS")
-    # Watermarks need an instant type; arrival times are UTC wall-clock values.
-    with_instant = joined.withColumn("_arrival", F.col("ingested_at").cast("timestamp"))
+    # Watermarks need an instant; arrival times are UTC wall-clock values.
+    with_instant = joined.withColumn("_arrival", ntz_as_instant("ingested_at"))
     return (with_instant.withWatermark("_arrival", "1 hour")
             .groupBy(F.window("_arrival", "1 hour").alias("_w"))
             .agg(F.count(F.lit(1)).alias("n_records"),
@@ -91,7 +92,7 @@ def quality_counts(stream: DataFrame, catalog: DataFrame) -> DataFrame:
                  F.count_if(F.col("_known").isNull()).alias("n_unknown_model"),
                  F.count_if(bad_status).alias("n_bad_status"),
                  F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"))
-            .select(F.col("_w.start").cast("timestamp_ntz").alias("arrival_hour"), "n_records", "n_null_cost",
+            .select(instant_as_ntz(F.col("_w.start")).alias("arrival_hour"), "n_records", "n_null_cost",
                     "n_unknown_model", "n_bad_status", "n_late"))
 
 

@@ -29,3 +29,13 @@ CASES = [
 def test_lookup_matches_sql(spark, job, sql, folder, sf001, odd_dir):
     base = sf001 if folder == "sf0.01" else odd_dir
     assert_matches(job(spark, base), base, sql)
+
+
+def test_late_arrivals_do_not_depend_on_session_zone(spark, sf001):
+    before = lookups.late_arrivals_report(spark, sf001).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = lookups.late_arrivals_report(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(before) == sorted(after)
