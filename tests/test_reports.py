@@ -32,3 +32,10 @@ CASES = [
 def test_report_matches_sql(spark, job, sql, folder, sf001, odd_dir):
     base = sf001 if folder == "sf0.01" else odd_dir
     assert_matches(job(spark, base), base, sql)
+
+
+def test_fact_and_row_counts_match_sql(spark, odd_dir):
+    from meterwise.plans import staging
+    assert_matches(staging.fct_api_requests(spark, odd_dir), odd_dir,
+                   reports.STAR_FACT_SQL + " SELECT * EXCLUDE (user_id, model_id, endpoint_path) FROM fact")
+    assert_matches(staging.table_row_counts(spark, odd_dir), odd_dir, staging.TABLE_ROW_COUNTS_SQL)
