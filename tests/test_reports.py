@@ -39,3 +39,11 @@ def test_fact_and_row_counts_match_sql(spark, odd_dir):
     assert_matches(staging.fct_api_requests(spark, odd_dir), odd_dir,
                    reports.STAR_FACT_SQL + " SELECT * EXCLUDE (user_id, model_id, endpoint_path) FROM fact")
     assert_matches(staging.table_row_counts(spark, odd_dir), odd_dir, staging.TABLE_ROW_COUNTS_SQL)
+
+
+@pytest.mark.parametrize("job", [c[0] for c in CASES], ids=[c[0].__name__ for c in CASES])
+def test_plans_stay_in_the_jvm_without_pairwise_joins(spark, job, sf0001, capsys):
+    job(spark, sf0001).explain()
+    plan = capsys.readouterr().out
+    for banned in ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"):
+        assert banned not in plan, banned
