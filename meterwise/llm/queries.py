@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import packing
+from meterwise.llm import packing, token_shards
+from meterwise.session import run_folder
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -21,3 +22,12 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = packing.pack(read_table(spark, base_dir, "documents"), window=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def indexed_token_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document read back from freshly written token shards, with its place in the corpus."""
+    path = run_folder(spark, "token_shards")
+    token_shards.write_shards(read_table(spark, base_dir, "documents"), path, end_id=2)
+    found = token_shards.read_documents(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return (found.join(token_shards.shard_starts(spark, path), ["part", "shard"])
+            .select("doc_id", (F.col("tokens_before") + F.col("shard_start")).alias("start"), "n_tokens", "ids_crc32"))

@@ -76,6 +76,7 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.ranks, self.special = vocabulary(path)
+        self.vocabulary_size = 1 + max([*self.ranks.values(), *self.special.values()])
         self.merger = tiktoken.Encoding("merger", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={})
 
     def encode(self, text: str | None) -> np.ndarray:
