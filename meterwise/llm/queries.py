@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import packing, token_shards
+from meterwise.llm import chunked_encoding, packing, token_shards
 from meterwise.session import run_folder
 
 
@@ -31,3 +31,11 @@ def indexed_token_shards(spark: SparkSession, base_dir: str) -> DataFrame:
     found = token_shards.read_documents(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return (found.join(token_shards.shard_starts(spark, path), ["part", "shard"])
             .select("doc_id", (F.col("tokens_before") + F.col("shard_start")).alias("start"), "n_tokens", "ids_crc32"))
+
+
+def encode_by_shared_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token count, with digests of its ids and of the text they decode to."""
+    coded = chunked_encoding.encode_and_decode(read_table(spark, base_dir, "documents"))
+    listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
