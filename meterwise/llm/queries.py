@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import chunked_encoding, packing, token_shards
+from meterwise.llm import chunked_encoding, packing, token_shards, url_filter
 from meterwise.session import run_folder
 
+URL_RULES = [url_filter.Rule(*rule) for rule in [
+    ("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"),
+    ("block", "net/fr/")]]
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -39,3 +43,9 @@ def encode_by_shared_chunks(spark: SparkSession, base_dir: str) -> DataFrame:
     listed = F.concat_ws(",", F.col("ids").cast("array<string>"))
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def filter_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by the host and path of its URL."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
