@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import chunked_encoding, packing, token_shards, url_filter
+from meterwise.llm import chunked_encoding, packing, quality_rules, token_shards, url_filter
+from meterwise.llm.tables import saved
 from meterwise.session import run_folder
 
 URL_RULES = [url_filter.Rule(*rule) for rule in [
@@ -49,3 +50,10 @@ def filter_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Allow or block every page by the host and path of its URL."""
     pages = read_table(spark, base_dir, "pages").select("page_id", "url")
     return url_filter.judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def judge_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Word and line counts of every document, and whether its own and its host's quality let it stay."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "text")
+    counted = saved(quality_rules.count_words_and_lines(docs).drop("text"), "host_rules")
+    return quality_rules.judge(counted).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
