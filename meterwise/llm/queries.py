@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import chunked_encoding, packing, quality_rules, token_shards, url_filter
+from meterwise.llm import (chunked_encoding, embedding_links, language_id, packing, quality_neighbours, quality_rules,
+                           sketch_join, surrogates, token_shards, url_filter)
 from meterwise.llm.tables import saved
 from meterwise.session import run_folder
 
@@ -57,3 +58,36 @@ def judge_by_host(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents").select("doc_id", "source", "text")
     counted = saved(quality_rules.count_words_and_lines(docs).drop("text"), "host_rules")
     return quality_rules.judge(counted).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The language of every document; a quarter of the ids is kept out of the training texts."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language_id.fit(docs.where(~held_out))
+    return (language_id.identify(docs.select("doc_id", "text"), model)
+            .select("doc_id", held_out.alias("held_out"), "lang_pred", "score"))
+
+
+def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality of every document by its labelled neighbours; a fifth of the ids is kept out of them."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = read_table(spark, base_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_neighbours.score(docs, quality_neighbours.fit(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def link_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding's number of near-duplicates and the group it belongs to."""
+    return embedding_links.link_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, by its five-word shingles."""
+    return sketch_join.group_texts(read_table(spark, base_dir, "documents")).drop("group_id")
+
+
+def replace_personal_data(spark: SparkSession, base_dir: str, key: str = "surrogates") -> DataFrame:
+    """Every document with its personal data replaced; keep ``key`` secret where the result is shared."""
+    return surrogates.replace_personal_data(read_table(spark, base_dir, "documents"), key)
