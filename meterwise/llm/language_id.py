@@ -1,7 +1,7 @@
 """Language identification by known words first, then ever shorter letter groups.
 
 Each language has a log frequency for every frequent word.  A word that none
-of them knows is scored by its groups of five letters, or of four, three, two
+of them knows is scored by its groups of four letters, or of three, two
 or one if none of the longer ones is known either.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LETTERS = regex.compile(r"\p{L}+")
-LONGEST = 5
+LONGEST = 4
 UNKNOWN = "und"
 
 # Words whose backed-off units a task remembers.
@@ -42,7 +42,7 @@ def letter_groups(word: str, length: int) -> list[str]:
 
 
 def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words (size 0) and letter groups (size 1 to 5) of the labelled texts with their counts."""
+    """Words (size 0) and letter groups (size 1 to 4) of the labelled texts with their counts."""
     for batch in batches:
         words: Counter = Counter()
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
@@ -58,7 +58,7 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"lang": langs, "size": sizes, "unit": units, "times": list(counts.values())})
 
 
-def fit(labelled: DataFrame, texts_per_language: int = 500, units_per_size: int = 40_000) -> LanguageModel:
+def fit(labelled: DataFrame, texts_per_language: int = 250, units_per_size: int = 20_000) -> LanguageModel:
     """A model from the non-null ``text`` and ``lang`` of ``labelled``.
 
     It learns from about ``texts_per_language`` different texts of each language,

@@ -23,7 +23,7 @@ TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
 
 # What counts as personal data, tried in this order at each place of a text.
 KINDS = {
-    "email": r"[\p{L}\p{N}_%+-]+(?:\.[\p{L}\p{N}_%+-]+)*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}_%+.-])[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])",
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\p{N})",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})|(?<![\p{L}\p{N}])\+\d{8,15}(?!\p{N})",
@@ -32,6 +32,9 @@ KINDS = {
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 
+# Texts without a match of this, which is quickly seen, hold none of them.
+HINT = rf"[@\p{{N}}]|(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+
 # Parts of surrogate names by script, and the endings of each gender.
 SYLLABLES = {"latin": "ba be da do fe ga ka le li lo ma me mi na no ra re ri ro sa se so ta te ti to va ve vi zo",
              "cyrillic": "ба бе ва ве го да до ка ле ли ло ма ме ми на но ра ре ри ро са се со та те ти то фе зо ви ла"}
@@ -117,14 +120,13 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     secrets and names after a title are replaced in whole texts.  All else in a text, and all
     other columns, stay as they are; null stays null, with 0 replaced.  Equal rows stay equal.
     """
-    entities = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    found = saved(docs.select(F.explode(entities).alias("entity")).distinct()
-                  .select("entity", F.explode(parts_of(F.col("entity"))).alias("part")), "personal_data")
+    entities = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
+    held = saved(docs.select(F.xxhash64("text").alias("_text"), F.explode(entities).alias("entity")).distinct(), "personal_data")
+    found = saved(held.select("entity").distinct().select("entity", F.explode(parts_of(F.col("entity"))).alias("part")), "personal_data")
     again = saved(repeated_draws(found.select("part.*").distinct(), key), "surrogates")
     # Only texts with a repeated draw need to know of it; they are matched by what they hold.
-    holders = (docs.select(F.xxhash64("text").alias("_text"), F.explode(F.array_distinct(entities)).alias("entity"))
-               .join(found.join(again, (F.col("part.kind") == again["kind"]) & (F.col("part.value") == again["value"]))
-                     .select("entity", "kind", "value", "attempt"), "entity")
+    holders = (held.join(found.join(again, (F.col("part.kind") == again["kind"]) & (F.col("part.value") == again["value"]))
+                         .select("entity", "kind", "value", "attempt"), "entity")
                .groupBy("_text").agg(F.map_from_entries(F.collect_set(F.struct(
                    F.concat_ws("|", "kind", "value"), "attempt"))).alias("_attempts")))
     holders = saved(holders, "surrogates")
