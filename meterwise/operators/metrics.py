@@ -97,7 +97,7 @@ def distribution_profile(fact: DataFrame) -> DataFrame:
         F.percentile(F.col("latency_ms").cast("double"), 0.99).alias("latency_p99"),
         F.percentile(F.col("tokens_input").cast("double"), 0.5).alias("tokens_input_p50"),
         F.avg(F.col("tokens_input").cast("double")).alias("tokens_input_mean"),
-        (F.count_if(F.col("safety_flag")) / F.count("safety_flag")).alias("safety_rate"))
+        F.try_divide(F.count_if(F.col("safety_flag")), F.count("safety_flag")).alias("safety_rate"))
 
 
 def status_shares(fact: DataFrame) -> DataFrame:

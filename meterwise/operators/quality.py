@@ -155,12 +155,12 @@ def check_distributions(fact: DataFrame) -> DataFrame:
     n = F.count(F.lit(1))
     observed = fact.agg(
         F.percentile(lat, 0.5).alias("latency_p50"),
-        (F.percentile(lat, 0.95) / F.percentile(lat, 0.5)).alias("latency_p95_over_p50"),
+        F.try_divide(F.percentile(lat, 0.95), F.percentile(lat, 0.5)).alias("latency_p95_over_p50"),
         F.min(lat).alias("latency_min"),
         F.max(lat).alias("latency_max"),
-        (F.percentile(tok, 0.99) / F.percentile(tok, 0.5)).alias("tokens_input_p99_over_p50"),
-        *[(F.count_if(F.col("http_status") == s) / n).alias(f"share_{s}") for s in ACCEPTED_HTTP_STATUS],
-        (F.count_if(F.col("safety_flag")) / F.count("safety_flag")).alias("safety_rate"))
+        F.try_divide(F.percentile(tok, 0.99), F.percentile(tok, 0.5)).alias("tokens_input_p99_over_p50"),
+        *[F.try_divide(F.count_if(F.col("http_status") == s), n).alias(f"share_{s}") for s in ACCEPTED_HTTP_STATUS],
+        F.try_divide(F.count_if(F.col("safety_flag")), F.count("safety_flag")).alias("safety_rate"))
     metrics = [m for m, *_ in DISTRIBUTION_BOUNDS]
     long = observed.select([F.col(m).cast("double").alias(m) for m in metrics]).unpivot(
         [], metrics, "metric", "observed")

@@ -62,7 +62,14 @@ class RequestStore:
 
     def __init__(self, spark: SparkSession, path: str, staging_root: str, buckets: int | None = None):
         self.spark, self.path, self.staging_root = spark, path, staging_root
-        self.buckets = buckets or default_buckets(spark)
+        self.buckets = self._layout(buckets or default_buckets(spark))
+
+    def _layout(self, buckets: int) -> int:
+        """The bucket count the table was started with, kept beside it; ``buckets`` for a new table."""
+        layout = f"{self.path.rstrip('/')}.layout"
+        if not table_exists(self.spark, layout):
+            self.spark.range(buckets, buckets + 1).toDF("buckets").write.parquet(layout)
+        return self.spark.read.parquet(layout).first()["buckets"]
 
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("request_id"), F.lit(self.buckets)).cast("int")

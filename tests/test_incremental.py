@@ -7,6 +7,7 @@ import os
 from decimal import Decimal as D
 
 from meterwise import schemas
+from meterwise.operators import metrics, quality
 from meterwise.plans.incremental import FactRefresher
 from meterwise.plans.marts import StarMart
 from meterwise.sources.store import RequestStore
@@ -59,3 +60,19 @@ def test_replay_moving_a_request_to_another_date(spark, sf0001, scratch_dir):
     full = StarMart(raw).fact
     assert fact.exceptAll(full).count() == 0 and full.exceptAll(fact).count() == 0
     assert [(r.request_id, r.date_key) for r in fact.collect()] == [("r1", 20250905)]
+
+
+def test_store_keeps_its_buckets_when_the_session_changes(spark, scratch_dir):
+    path, staging = f"{scratch_dir}/store", f"{scratch_dir}/staging"
+    rows = [_req(f"r{i}", "u", T0, T0) for i in range(200)]
+    RequestStore(spark, path, staging, buckets=4).merge(spark.createDataFrame(rows, schemas.API_REQUESTS))
+    later = RequestStore(spark, path, staging, buckets=7)
+    later.merge(spark.createDataFrame([_req("r5", "u", T0, T0 + datetime.timedelta(days=1), status=500)], schemas.API_REQUESTS))
+    found = {r.request_id: r.http_status for r in later.read().collect()}
+    assert later.read().count() == len(found) == 200 and found["r5"] == 500
+
+
+def test_traffic_statistics_of_an_empty_fact_are_null(spark):
+    empty = spark.createDataFrame([], "latency_ms decimal(10,1), tokens_input int, http_status int, safety_flag boolean")
+    assert set(metrics.distribution_profile(empty).first()) == {None}
+    assert not any(r.passed for r in quality.check_distributions(empty).collect())
