@@ -17,13 +17,3 @@ def ntz_micros(col: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a wall-clock timestamp."""
     c = F.col(col) if isinstance(col, str) else col
     return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), c)
-
-
-def ntz_as_instant(col: Column | str) -> Column:
-    """The instant of a wall-clock timestamp read as UTC (for watermarks)."""
-    return F.timestamp_micros(ntz_micros(col))
-
-
-def instant_as_ntz(col: Column) -> Column:
-    """The UTC wall-clock value of an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(col), F.expr(_EPOCH))

@@ -64,9 +64,10 @@ def distinct_scenarios(scenarios: DataFrame, key: list[str]) -> DataFrame:
     return scenarios.dropDuplicates(key)
 
 
-def _mix_entries(scenarios: DataFrame, key: list[str]) -> DataFrame:
-    return scenarios.select(*key, F.explode_outer("model_mix").alias("_e")).select(
-        *key, F.col("_e.model_id").alias("model_id"), F.col("_e.pct").cast("double").alias("pct"),
+def _mix_entries(scenarios: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per mix entry with the scenario's ``columns``; a scenario without entries keeps one row."""
+    return scenarios.select(*columns, F.explode_outer("model_mix").alias("_e")).select(
+        *columns, F.col("_e.model_id").alias("model_id"), F.col("_e.pct").cast("double").alias("pct"),
         F.col("_e").isNull().alias("_no_entry"))
 
 
@@ -86,31 +87,28 @@ def forecast(scenarios: DataFrame, catalog: DataFrame, key: list[str] | None = N
     prices = catalog.filter(is_active_flag("is_active")).select(
         "model_id", F.col("cost_per_input_token").cast("double").alias("_pin"),
         F.col("cost_per_output_token").cast("double").alias("_pout"))
-    entries = _mix_entries(s, key).join(prices, "model_id", "left")
-    bad = entries.filter(~F.col("_no_entry") & (F.col("_pin").isNull() | F.col("pct").isNull())).select(*key)
-    good = s.join(bad, key, "left_anti")
-    month = F.explode(F.sequence(F.lit(1), F.lit(months))).alias("month")
-    base = good.select(*key, month, "mau", "requests_per_user_day", "avg_input_tokens", "avg_output_tokens",
-                       "revenue_per_user_month", "infra_overhead")
+    # The inputs travel with the mix entries, so a null key needs no join to find them again.
+    inputs = [c for c in SCENARIO_INPUTS if c != "model_mix"]
+    entries = _mix_entries(s, [*key, *inputs]).join(prices, "model_id", "left")
+    unknown = ~F.col("_no_entry") & (F.col("_pin").isNull() | F.col("pct").isNull())
     active_users = F.floor(F.col("mau") * F.pow(F.lit(MONTHLY_GROWTH), F.col("month") - 1)).cast("bigint")
-    base = base.withColumn("active_users", active_users).withColumn(
-        "monthly_requests",
-        F.col("active_users") * F.col("requests_per_user_day").cast("bigint") * F.lit(DAYS_PER_MONTH))
-    per_entry = base.join(entries.filter(~F.col("_no_entry")).select(*key, "pct", "_pin", "_pout"), key, "left")
+    per_entry = (entries.withColumn("_unknown", unknown)
+                 .withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(months))))
+                 .withColumn("active_users", active_users)
+                 .withColumn("monthly_requests", F.col("active_users") * F.col("requests_per_user_day").cast("bigint")
+                             * F.lit(DAYS_PER_MONTH)))
     model_requests = F.col("monthly_requests") * (F.col("pct") / F.lit(100.0))
     tin = model_requests * F.col("avg_input_tokens")
     tout = model_requests * F.col("avg_output_tokens")
-    per_entry = per_entry.select(*key, "month", "active_users", "monthly_requests", "revenue_per_user_month",
-                                 "infra_overhead", tin.alias("_tin"), tout.alias("_tout"),
-                                 (tin * F.col("_pin") + tout * F.col("_pout")).alias("_cost"))
     summed = per_entry.groupBy(*key, "month").agg(
         F.max("active_users").alias("active_users"),
         F.max("monthly_requests").alias("monthly_requests"),
         F.max("revenue_per_user_month").alias("_rev_per_user"),
         F.max("infra_overhead").alias("_overhead"),
-        F.coalesce(F.sum("_tin"), F.lit(0.0)).alias("total_input_tokens"),
-        F.coalesce(F.sum("_tout"), F.lit(0.0)).alias("total_output_tokens"),
-        F.coalesce(F.sum("_cost"), F.lit(0.0)).alias("_variable_cost"))
+        F.coalesce(F.sum(tin), F.lit(0.0)).alias("total_input_tokens"),
+        F.coalesce(F.sum(tout), F.lit(0.0)).alias("total_output_tokens"),
+        F.coalesce(F.sum(tin * F.col("_pin") + tout * F.col("_pout")), F.lit(0.0)).alias("_variable_cost"),
+        F.bool_or("_unknown").alias("_unknown")).where(~F.col("_unknown"))
     overhead = F.col("_overhead") * F.pow(F.lit(OVERHEAD_STEP),
                                           F.floor((F.col("month") - 1) / OVERHEAD_STEP_MONTHS))
     cost = F.col("_variable_cost") + overhead
@@ -128,15 +126,13 @@ def latency_risk(scenarios: DataFrame, risk_weights: DataFrame, key: list[str] |
     """Risk score 0..100 from the mix's weighted model burden and the request volume."""
     key = list(key or ["scenario_id"])
     s = distinct_scenarios(scenarios, key).filter(F.col("requests_per_user_day").isNotNull())
-    entries = _mix_entries(s, key).join(risk_weights.select("model_id", "risk_weight"), "model_id", "left")
-    weighted = entries.groupBy(*key).agg(F.coalesce(F.sum(
-        F.when(~F.col("_no_entry"),
-               F.col("pct") / F.lit(100.0) * F.coalesce(F.col("risk_weight"), F.lit(NEUTRAL_RISK_WEIGHT)))),
-        F.lit(0.0)).alias("_weighted"))
-    volume = F.least(F.col("requests_per_user_day") / F.lit(RISK_VOLUME_DAY), F.lit(1.0))
-    raw = F.col("_weighted") * volume * F.lit(100) / F.lit(3.0)
-    return s.select(*key, "requests_per_user_day").join(weighted, key).select(
-        *key, F.least(raw, F.lit(RISK_CAP)).alias("risk_score"))
+    entries = _mix_entries(s, [*key, "requests_per_user_day"]).join(
+        risk_weights.select("model_id", "risk_weight"), "model_id", "left")
+    share = F.when(~F.col("_no_entry"),
+                   F.col("pct") / F.lit(100.0) * F.coalesce(F.col("risk_weight"), F.lit(NEUTRAL_RISK_WEIGHT)))
+    volume = F.least(F.max("requests_per_user_day") / F.lit(RISK_VOLUME_DAY), F.lit(1.0))
+    raw = F.coalesce(F.sum(share), F.lit(0.0)) * volume * F.lit(100) / F.lit(3.0)
+    return entries.groupBy(*key).agg(F.least(raw, F.lit(RISK_CAP)).alias("risk_score"))
 
 
 def risk_band(score: F.Column) -> F.Column:

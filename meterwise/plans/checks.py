@@ -183,4 +183,4 @@ def load_constraint_violations(spark: SparkSession, base_dir: str, quarantine_di
         out = out.unionByName(f)
     quarantine_dir = quarantine_dir or run_folder(spark, "quarantine")
     out.write.mode("errorifexists").partitionBy("table_name").parquet(quarantine_dir)
-    return spark.read.parquet(quarantine_dir).select("table_name", "row_key", "rule")
+    return spark.read.schema(out.schema).parquet(quarantine_dir).select("table_name", "row_key", "rule")

@@ -1,11 +1,8 @@
 """Keeping the request table and the star fact current from batches of records.
 
-``FactRefresher.apply`` merges one batch: it finds the stored versions of
-the batch's requests, works out every date touched (old and new dates), and
-rewrites only those fact partitions from the partitions' current rows plus
-the batch's new versions, resolved against the dimensions.  The fact is
-written before the request store, so a batch that fails part way can simply
-be applied again.
+``FactRefresher.apply`` adds a batch to the stored deliveries, which tells every
+date its requests have or had, and rebuilds only those dates of the fact from
+the deliveries.  A batch that fails part way can be applied again at any point.
 """
 
 from __future__ import annotations
@@ -14,13 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.functions.keys import date_key
 from meterwise.functions.times import ntz_micros
 from meterwise.operators import dimensions as dims
 from meterwise.operators.facts import FACT_COLUMNS, build_fact
-from meterwise.operators.requests import current_requests
 from meterwise.session import run_folder
-from meterwise.sources.store import RequestStore, overwrite_partitions, table_exists
+from meterwise.sources.store import RequestStore, overwrite_partitions
 from meterwise.sources.tables import RawTables
 
 REQUEST_COLUMNS = [f.name for f in schemas.API_REQUESTS.fields]
@@ -63,7 +58,7 @@ class FactRefresher:
         self.spark = spark
         self.fact_path = fact_path
         self.staging_root = staging_root
-        self.store = RequestStore(spark, store_path, staging_root)
+        self.store = RequestStore(spark, store_path)
         self.user_keys = dims.user_keys(raw.users)
         self.models = dims.dim_models(raw.model_catalog)
         self.endpoints = dims.dim_endpoints(raw.endpoints)
@@ -73,27 +68,10 @@ class FactRefresher:
         return self.spark.read.parquet(self.fact_path).select(*FACT_COLUMNS)
 
     def apply(self, batch: DataFrame) -> None:
-        latest = current_requests(batch.select(*REQUEST_COLUMNS))
-        buckets = self.store.touched_buckets(latest)
-        if not buckets:
-            return
-        stored = self.store.stored_for(latest, buckets)
-        candidates = latest if stored is None else stored.select(*REQUEST_COLUMNS).unionByName(latest)
-        versions = current_requests(candidates)
-        old_dates = [] if stored is None else \
-            [r[0] for r in stored.select(date_key("request_timestamp")).distinct().collect()]
-        new_dates = [r[0] for r in versions.select(date_key("request_timestamp")).distinct().collect()]
-        touched = sorted({d for d in old_dates + new_dates if d is not None})
-        new_rows = build_fact(versions, self.user_keys, self.models, self.endpoints, self.dates)
-        if table_exists(self.spark, self.fact_path) and touched:
-            kept = (self.read_fact().filter(F.col("date_key").isin(*touched))
-                    .join(latest.select("request_id"), "request_id", "left_anti"))
-            rows = kept.unionByName(new_rows)
-        else:
-            rows = new_rows
-        overwrite_partitions(self.spark, rows.select(*FACT_COLUMNS), self.fact_path, "date_key",
-                             touched, self.staging_root)
-        self.store.merge(latest)
+        days = self.store.merge_by_day(batch, self.staging_root)
+        if days:
+            rows = build_fact(self.store.read_days(days), self.user_keys, self.models, self.endpoints, self.dates)
+            overwrite_partitions(self.spark, rows.select(*FACT_COLUMNS), self.fact_path, "date_key", days, self.staging_root)
 
 
 def upsert_requests(spark: SparkSession, base_dir: str, n_batches: int = 3) -> DataFrame:
@@ -103,7 +81,7 @@ def upsert_requests(spark: SparkSession, base_dir: str, n_batches: int = 3) -> D
     the same table as merging them once in arrival order.
     """
     work = run_folder(spark, "upsert_requests")
-    store = RequestStore(spark, f"{work}/requests", f"{work}/staging")
+    store = RequestStore(spark, f"{work}/requests")
     batches = arrival_batches(RawTables(spark, base_dir).api_requests, n_batches)
     for b in reversed(batches):
         store.merge(b)

@@ -1,28 +1,23 @@
-"""Partition-level upserts into Parquet tables.
+"""Append-only request deliveries, and replacing the partitions derived from them.
 
-A merge reads only the partitions a batch touches, computes their new
-contents, writes them to a staging folder (a written table that cuts the
-lineage, so a table is never read and overwritten by the same plan), then
-replaces exactly those partitions.  Partitions left without rows are
-replaced by an empty write, so rows can move between partitions.
+Deliveries are only ever added, and readers pick the latest one of each request.
+A write that stops half way therefore loses nothing: applying its batch again
+completes it, and the copies it leaves behind have no effect.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterwise import schemas
+from meterwise.functions.keys import date_key
 from meterwise.operators.requests import current_requests
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """Hash buckets of a keyed store: one per shuffle partition of the session."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -33,95 +28,75 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def _literal_in(col: str, values: list) -> F.Column:
-    return F.col(col).isin(*values) if values else F.lit(False)
-
-
 def overwrite_partitions(spark: SparkSession, rows: DataFrame, path: str, part_col: str,
                          touched: list, staging_root: str) -> None:
-    """Replace partitions ``touched`` of the table at ``path`` with ``rows``."""
+    """Replace partitions ``touched`` of the table at ``path`` with ``rows``, which must not read that table."""
     stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(rows.schema).parquet(stage)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(path))
     present = {r[0] for r in staged.select(part_col).distinct().collect()}
-    empty = spark.createDataFrame([], T.StructType([f for f in staged.schema.fields if f.name != part_col]))
-    for value in touched:
-        if value not in present:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{part_col}={value}")
+    emptied = (spark.read.schema(rows.schema).parquet(path)
+               .where(F.col(part_col).isin([day for day in touched if day not in present])).select(part_col).distinct())
+    nothing = spark.createDataFrame([], T.StructType([f for f in rows.schema.fields if f.name != part_col]))
+    for row in emptied.collect():
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{part_col}={row[0]}")
 
 
-class RequestStore:
-    """Latest delivery of every request, bucketed by a hash of request_id.
+def day_of(event_time: str) -> Column:
+    """Integer ``yyyymmdd`` of the column ``event_time``, 0 if it is null."""
+    return F.coalesce(date_key(event_time), F.lit(0))
 
-    Merging keeps, per request_id, the row with the greatest ingested_at among
-    the stored row and the batch, so merging a batch twice, or batches in any
-    order, gives the same table.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, staging_root: str, buckets: int | None = None):
-        self.spark, self.path, self.staging_root = spark, path, staging_root
-        self.buckets = self._layout(buckets or default_buckets(spark))
+class RequestStore:
+    """Deliveries of requests, filed by day; ``read`` gives the latest one of each request.
 
-    def _layout(self, buckets: int) -> int:
-        """The bucket count the table was started with, kept beside it; ``buckets`` for a new table."""
-        layout = f"{self.path.rstrip('/')}.layout"
-        if not table_exists(self.spark, layout):
-            self.spark.range(buckets, buckets + 1).toDF("buckets").write.parquet(layout)
-        return self.spark.read.parquet(layout).first()["buckets"]
+    Batches may be merged in any order and more than once.  Tables kept per
+    day are fed through ``merge_by_day``, which files a request's latest
+    delivery under every day the request has had, so one day's files tell which
+    requests belong to it.  A store is fed by one of the two methods only.
+    """
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("request_id"), F.lit(self.buckets)).cast("int")
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType = schemas.API_REQUESTS,
+                 event_time: str = "request_timestamp"):
+        self.spark, self.path, self.schema, self.event_time = spark, path, schema, event_time
 
-    def exists(self) -> bool:
-        return table_exists(self.spark, self.path)
+    def _deliveries(self) -> DataFrame:
+        filed = T.StructType([*self.schema.fields, T.StructField("filed", T.IntegerType())])
+        if not table_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], filed)
+        return self.spark.read.schema(filed).parquet(self.path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("bucket")
+        return current_requests(self._deliveries().drop("filed"))
 
-    def touched_buckets(self, batch: DataFrame) -> list[int]:
-        return sorted(r[0] for r in batch.select(self._bucket().alias("b")).distinct().collect())
-
-    def stored_for(self, batch: DataFrame, buckets: list[int]) -> DataFrame | None:
-        """Stored rows of the batch's request_ids (reads only the touched buckets)."""
-        if not self.exists():
-            return None
-        stored = self.spark.read.parquet(self.path).filter(_literal_in("bucket", buckets)).drop("bucket")
-        return stored.join(batch.select("request_id").distinct(), "request_id", "left_semi")
+    def read_days(self, days: list[int]) -> DataFrame:
+        """Latest deliveries of the requests made on ``days``, from the files of those days."""
+        return (current_requests(self._deliveries().where(F.col("filed").isin(days)).drop("filed"))
+                .where(day_of(self.event_time).isin(days)))
 
     def merge(self, batch: DataFrame) -> None:
-        buckets = self.touched_buckets(batch)
-        if not buckets:
-            return
-        columns = batch.columns
-        incoming = batch.select(*columns)
-        if self.exists():
-            old = self.spark.read.parquet(self.path).filter(_literal_in("bucket", buckets)).drop("bucket")
-            incoming = old.select(*columns).unionByName(incoming)
-        merged = current_requests(incoming).withColumn("bucket", self._bucket())
-        overwrite_partitions(self.spark, merged, self.path, "bucket", buckets, self.staging_root)
-
-
-def upsert_rows(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], part_col: str,
-                staging_root: str, delete_keys: DataFrame | None = None) -> None:
-    """Replace the rows of ``keys`` found in ``rows`` (and drop ``delete_keys``) in a partitioned table.
-
-    Only the partitions holding the new rows or the deleted keys are read and
-    rewritten.
-    """
-    touched_df = rows.select(part_col)
-    if delete_keys is not None:
-        touched_df = touched_df.unionByName(delete_keys.select(part_col))
-    touched = sorted(r[0] for r in touched_df.distinct().collect() if r[0] is not None)
-    if not touched:
-        return
-    out = rows
-    if table_exists(spark, path):
-        gone = rows.select(*keys)
-        if delete_keys is not None:
-            gone = gone.unionByName(delete_keys.select(*keys))
-        kept = (spark.read.parquet(path).filter(F.col(part_col).isin(*touched))
-                .join(gone.distinct(), keys, "left_anti"))
-        out = kept.select(*rows.columns).unionByName(rows)
-    overwrite_partitions(spark, out, path, part_col, touched, staging_root)
+        """Add a batch; stored rows are neither read nor rewritten."""
+        filed = batch.select(self.schema.names).withColumn("filed", day_of(self.event_time))
+        filed.write.mode("append").partitionBy("filed").parquet(self.path)
+
+    def merge_by_day(self, batch: DataFrame, staging_root: str) -> list[int]:
+        """Add a batch and return every day that its requests have, or had before."""
+        incoming = batch.select(self.schema.names).withColumn("filed", day_of(self.event_time))
+        stored = self._deliveries().join(incoming.select("request_id").distinct(), "request_id", "left_semi")
+        of_request = Window.partitionBy("request_id")
+        latest = (incoming.unionByName(stored).withColumn("days", F.collect_set("filed").over(of_request))
+                  .withColumn("rank", F.row_number().over(of_request.orderBy(F.col("ingested_at").desc())))
+                  .where("rank = 1").select(*self.schema.names, F.explode("days").alias("filed")))
+        stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
+        latest.write.parquet(stage)
+        staged = self.spark.read.schema(latest.schema).parquet(stage)
+        staged.write.mode("append").partitionBy("filed").parquet(self.path)
+        return sorted(row.filed for row in staged.select("filed").distinct().collect())
+
+    def compact_into(self, path: str) -> RequestStore:
+        """A new store at ``path`` with one delivery of each request; this one stays as it is."""
+        compacted = RequestStore(self.spark, path, self.schema, self.event_time)
+        compacted.merge(self.read())
+        return compacted

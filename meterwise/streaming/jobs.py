@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from meterwise import schemas
-from meterwise.functions.times import instant_as_ntz, ntz_as_instant
 from meterwise.operators.quality import ACCEPTED_HTTP_STATUS
-from meterwise.operators.requests import current_requests
-from meterwise.plans.incremental import REQUEST_COLUMNS, FactRefresher
-from meterwise.sources.store import RequestStore, upsert_rows
+from meterwise.plans.incremental import FactRefresher
+from meterwise.sources.store import RequestStore, day_of, overwrite_partitions
 from meterwise.sources.tables import RawTables
 
 # Records count for an event-time hour only if they arrive within six hours
@@ -21,6 +18,11 @@ from meterwise.sources.tables import RawTables
 LATENESS_LIMIT = "6 hours"
 LATE_ARRIVAL_SECONDS = 3600
 
+HOURLY_STATE = T.StructType([
+    *(schemas.API_REQUESTS[name] for name in ["request_id", "ingested_at", "model_id", "cost_usd"]),
+    T.StructField("window_start", T.TimestampNTZType())])
+QUALITY_COUNTS = ["n_records", "n_null_cost", "n_unknown_model", "n_bad_status", "n_late"]
+
 
 def request_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
     """Request records landing as Parquet files, read with the declared schema."""
@@ -36,10 +38,10 @@ def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True
     return writer.start()
 
 
-def start_request_ingest(stream: DataFrame, table_path: str, staging_root: str, checkpoint: str,
+def start_request_ingest(stream: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Upsert every micro-batch into the deduplicated request table."""
-    store = RequestStore(stream.sparkSession, table_path, staging_root)
+    """Add every micro-batch to the request store at ``table_path``."""
+    store = RequestStore(stream.sparkSession, table_path)
     return _run(stream, lambda df, _epoch: store.merge(df), checkpoint, available_now)
 
 
@@ -58,7 +60,11 @@ def _on_time_versions(df: DataFrame) -> DataFrame:
     return on_time.drop("_window_end")
 
 
-def start_hourly_cost(stream: DataFrame, state_path: str, staging_root: str, checkpoint: str,
+def hourly_state(spark: SparkSession, state_path: str) -> RequestStore:
+    return RequestStore(spark, state_path, HOURLY_STATE, "window_start")
+
+
+def start_hourly_cost(stream: DataFrame, state_path: str, checkpoint: str,
                       available_now: bool = True) -> StreamingQuery:
     """Track the latest on-time record of each request in hourly event-time windows.
 
@@ -66,7 +72,7 @@ def start_hourly_cost(stream: DataFrame, state_path: str, staging_root: str, che
     window ends; later records are dropped.  The state keeps one on-time
     version per request, so ``hourly_cost`` over it never double counts.
     """
-    store = RequestStore(stream.sparkSession, state_path, staging_root)
+    store = hourly_state(stream.sparkSession, state_path)
     return _run(stream, lambda df, _epoch: store.merge(_on_time_versions(df)), checkpoint, available_now)
 
 
@@ -77,79 +83,59 @@ def hourly_cost(state: DataFrame) -> DataFrame:
         F.sum("cost_usd").cast("decimal(22,6)").alias("total_cost_usd"))
 
 
-def quality_counts(stream: DataFrame, catalog: DataFrame) -> DataFrame:
+def quality_counts(records: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per arrival hour: records, null costs, unknown models, bad statuses and late arrivals."""
     known = catalog.select("model_id").distinct().withColumn("_known", F.lit(True))
-    joined = stream.join(known, "model_id", "left")
     bad_status = F.col("http_status").isNull() | ~F.col("http_status").isin(*ACCEPTED_HTTP_STATUS)
     late = F.col("ingested_at") > F.col("request_timestamp") + F.expr(f"INTERVAL {LATE_ARRIVAL_SECONDS} SECONDS")
-    # Watermarks need an instant; arrival times are UTC wall-clock values.
-    with_instant = joined.withColumn("_arrival", ntz_as_instant("ingested_at"))
-    return (with_instant.withWatermark("_arrival", "1 hour")
-            .groupBy(F.window("_arrival", "1 hour").alias("_w"))
-            .agg(F.count(F.lit(1)).alias("n_records"),
-                 F.count_if(F.col("cost_usd").isNull()).alias("n_null_cost"),
-                 F.count_if(F.col("_known").isNull()).alias("n_unknown_model"),
-                 F.count_if(bad_status).alias("n_bad_status"),
-                 F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"))
-            .select(instant_as_ntz(F.col("_w.start")).alias("arrival_hour"), "n_records", "n_null_cost",
-                    "n_unknown_model", "n_bad_status", "n_late"))
-
-
-def start_quality_monitor(stream: DataFrame, catalog: DataFrame, out_path: str, staging_root: str,
-                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Emit per-hour counts continuously; each update replaces that hour's row."""
-    spark = stream.sparkSession
+    hour = F.expr("ingested_at - make_dt_interval(0, 0, minute(ingested_at), extract(SECOND FROM ingested_at))")
+    return records.join(known, "model_id", "left").groupBy(hour.alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(F.col("cost_usd").isNull()).alias("n_null_cost"),
+        F.count_if(F.col("_known").isNull()).alias("n_unknown_model"),
+        F.count_if(bad_status).alias("n_bad_status"),
+        F.count_if(F.coalesce(late, F.lit(False))).alias("n_late"))
 
-    def handle(df: DataFrame, _epoch: int) -> None:
-        rows = df.withColumn("arrival_date", F.to_date("arrival_hour"))
-        upsert_rows(spark, rows, out_path, ["arrival_hour"], "arrival_date", staging_root)
 
-    writer = (quality_counts(stream, catalog).writeStream.outputMode("update").foreachBatch(handle)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def start_quality_monitor(stream: DataFrame, catalog: DataFrame, out_path: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
+    """Write each micro-batch's counts under its batch id, so a repeated batch replaces its own counts only."""
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        quality_counts(df, catalog).write.mode("overwrite").parquet(f"{out_path}/batch={epoch}")
+
+    return _run(stream, handle, checkpoint, available_now)
+
+
+def read_quality_monitor(spark: SparkSession, out_path: str) -> DataFrame:
+    """Counts per arrival hour over all batches, in whatever order records arrived."""
+    schema = ", ".join(["arrival_hour timestamp_ntz", *(f"{name} bigint" for name in QUALITY_COUNTS)])
+    return (spark.read.schema(schema).parquet(out_path).groupBy("arrival_hour")
+            .agg(*[F.sum(name).alias(name) for name in QUALITY_COUNTS]))
 
 
 def start_user_daily_usage(stream: DataFrame, store_path: str, out_path: str, staging_root: str,
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep per-user daily usage current; replays move a request's usage to its new day or user."""
+    """Keep per-user daily usage current: each micro-batch rebuilds the days its requests have or had."""
     spark = stream.sparkSession
-    store = RequestStore(spark, store_path, staging_root)
+    store = RequestStore(spark, store_path)
 
     def handle(df: DataFrame, _epoch: int) -> None:
-        latest = current_requests(df.select(*REQUEST_COLUMNS))
-        buckets = store.touched_buckets(latest)
-        if not buckets:
-            return
-        stored = store.stored_for(latest, buckets)
-        keys = latest.select("user_id", F.to_date("request_timestamp").alias("usage_date"))
-        if stored is not None:
-            keys = keys.unionByName(stored.select("user_id", F.to_date("request_timestamp").alias("usage_date")))
-        keys = keys.distinct()
-        affected_path = f"{staging_root}/affected/{uuid.uuid4().hex}"
-        keys.write.mode("errorifexists").parquet(affected_path)
-        affected = spark.read.parquet(affected_path)
-        store.merge(latest)
-        current = store.read().select("user_id", F.to_date("request_timestamp").alias("usage_date"),
-                                      "tokens_total", "cost_usd")
-        rows = (current.join(affected, ["user_id", "usage_date"], "left_semi")
-                .groupBy("user_id", "usage_date").agg(
-                    F.count(F.lit(1)).alias("n_requests"),
-                    F.sum("tokens_total").cast("bigint").alias("tokens_total"),
-                    F.sum("cost_usd").cast("decimal(22,6)").alias("total_cost_usd")))
-        upsert_rows(spark, rows, out_path, ["user_id", "usage_date"], "usage_date", staging_root,
-                    delete_keys=affected)
+        days = store.merge_by_day(df, staging_root)
+        if days:
+            usage = user_daily_usage(store.read_days(days)).withColumn("day", day_of("usage_date"))
+            overwrite_partitions(spark, usage, out_path, "day", days, staging_root)
 
     return _run(stream, handle, checkpoint, available_now)
 
 
+def user_daily_usage(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("user_id", F.to_date("request_timestamp").alias("usage_date")).agg(
+        F.count(F.lit(1)).alias("n_requests"),
+        F.sum("tokens_total").cast("bigint").alias("tokens_total"),
+        F.sum("cost_usd").cast("decimal(22,6)").alias("total_cost_usd"))
+
+
 def read_user_daily_usage(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).select("user_id", "usage_date", "n_requests", "tokens_total",
                                                "total_cost_usd")
-
-
-def read_quality_monitor(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.parquet(out_path).select("arrival_hour", "n_records", "n_null_cost", "n_unknown_model",
-                                               "n_bad_status", "n_late")
-

@@ -40,6 +40,13 @@ def test_constraint_violations_on_built_rows(spark, scratch_dir):
     assert (s.rows_read, s.null_violations, s.key_violations, s.length_violations) == (4, 1, 2, 1)
 
 
+def test_clean_tables_have_no_constraint_violations(spark, scratch_dir):
+    from meterwise import schemas
+    for name, schema in schemas.RAW_TABLES.items():
+        spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/{name}.parquet")
+    assert checks.load_constraint_violations(spark, scratch_dir).collect() == []
+
+
 def test_reconcile_marts_fires_on_difference(spark):
     from decimal import Decimal as D
 

@@ -6,14 +6,19 @@ import datetime
 import os
 from decimal import Decimal as D
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from meterwise import schemas
 from meterwise.operators import metrics, quality
 from meterwise.plans.incremental import FactRefresher
 from meterwise.plans.marts import StarMart
 from meterwise.sources.store import RequestStore
 from meterwise.sources.tables import RawTables
+from meterwise.streaming import jobs
 
 T0 = datetime.datetime(2025, 9, 2, 10, 0, 0)
+DAY = datetime.timedelta(days=1)
 
 
 def _req(rid, user, ts, ingested, status=200, cost="0.000100", model="orca-s-4"):
@@ -32,8 +37,8 @@ def test_store_merge_is_idempotent_and_order_free(spark, scratch_dir):
             _req("r2", "u", T0, T0)]
     b1 = spark.createDataFrame(rows[:1], schemas.API_REQUESTS)
     b2 = spark.createDataFrame(rows[1:], schemas.API_REQUESTS)
-    a = RequestStore(spark, f"{scratch_dir}/a", f"{scratch_dir}/sa")
-    b = RequestStore(spark, f"{scratch_dir}/b", f"{scratch_dir}/sb", buckets=3)
+    a = RequestStore(spark, f"{scratch_dir}/a")
+    b = RequestStore(spark, f"{scratch_dir}/b")
     for batch in (b1, b2, b2):
         a.merge(batch)
     for batch in (b2, b1):
@@ -62,14 +67,60 @@ def test_replay_moving_a_request_to_another_date(spark, sf0001, scratch_dir):
     assert [(r.request_id, r.date_key) for r in fact.collect()] == [("r1", 20250905)]
 
 
-def test_store_keeps_its_buckets_when_the_session_changes(spark, scratch_dir):
-    path, staging = f"{scratch_dir}/store", f"{scratch_dir}/staging"
-    rows = [_req(f"r{i}", "u", T0, T0) for i in range(200)]
-    RequestStore(spark, path, staging, buckets=4).merge(spark.createDataFrame(rows, schemas.API_REQUESTS))
-    later = RequestStore(spark, path, staging, buckets=7)
-    later.merge(spark.createDataFrame([_req("r5", "u", T0, T0 + datetime.timedelta(days=1), status=500)], schemas.API_REQUESTS))
-    found = {r.request_id: r.http_status for r in later.read().collect()}
-    assert later.read().count() == len(found) == 200 and found["r5"] == 500
+def test_store_survives_a_changed_partition_count(spark, scratch_dir):
+    store = RequestStore(spark, f"{scratch_dir}/store")
+    store.merge(spark.createDataFrame([_req(f"r{i}", "u", T0, T0) for i in range(200)], schemas.API_REQUESTS))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "7")
+    try:
+        store.merge(spark.createDataFrame([_req("r5", "u", T0, T0 + DAY, status=500)], schemas.API_REQUESTS))
+        compacted = store.compact_into(f"{scratch_dir}/compacted")
+        for found in (store.read().collect(), compacted.read().collect()):
+            assert len(found) == 200 and {r.request_id: r.http_status for r in found}["r5"] == 500
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_older_delivery_after_a_newer_one_leaves_its_day_empty(spark, scratch_dir):
+    store = RequestStore(spark, f"{scratch_dir}/store")
+    newer, older = _req("r1", "u", T0 + DAY, T0 + DAY), _req("r1", "u", T0, T0)
+    assert store.merge_by_day(spark.createDataFrame([newer], schemas.API_REQUESTS), f"{scratch_dir}/s") == [20250903]
+    assert store.merge_by_day(spark.createDataFrame([older], schemas.API_REQUESTS), f"{scratch_dir}/s") == [20250902, 20250903]
+    assert store.read_days([20250902]).isEmpty() and store.read_days([20250903]).count() == 1
+
+
+def _land(spark, folder, name, rows):
+    spark.createDataFrame(rows, schemas.API_REQUESTS).coalesce(1).write.parquet(f"{folder}/landing/{name}")
+    return jobs.request_stream(spark, f"{folder}/landing")
+
+
+def test_usage_counts_a_moved_request_once_after_a_stop_between_writes(spark, scratch_dir, monkeypatch):
+    def start(stream):
+        jobs.start_user_daily_usage(stream, f"{scratch_dir}/req", f"{scratch_dir}/usage", f"{scratch_dir}/stg",
+                                    f"{scratch_dir}/checkpoint").awaitTermination()
+
+    def stopped(*_):
+        raise RuntimeError("stopped before the usage table was written")
+
+    start(_land(spark, scratch_dir, "a", [_req("r1", "u", T0, T0), _req("r2", "u", T0, T0)]))
+    moved = _land(spark, scratch_dir, "b", [_req("r1", "u", T0 + DAY, T0 + DAY)])
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "overwrite_partitions", stopped)
+        with pytest.raises(StreamingQueryException):
+            start(moved)
+    start(moved)
+    usage = jobs.read_user_daily_usage(spark, f"{scratch_dir}/usage").collect()
+    assert {r.usage_date.day: r.n_requests for r in usage} == {2: 1, 3: 1}
+
+
+def test_quality_monitor_counts_records_that_land_newest_first(spark, sf0001, scratch_dir):
+    catalog = spark.read.parquet(os.path.join(sf0001, "model_catalog.parquet"))
+    for name, days in [("a", 5), ("b", 0), ("c", 5)]:
+        rows = [_req(name, "u", T0 + days * DAY, T0 + days * DAY, status=503)]
+        jobs.start_quality_monitor(_land(spark, scratch_dir, name, rows), catalog, f"{scratch_dir}/monitor",
+                                   f"{scratch_dir}/checkpoint").awaitTermination()
+    found = jobs.read_quality_monitor(spark, f"{scratch_dir}/monitor").collect()
+    assert {r.arrival_hour: (r.n_records, r.n_bad_status, r.n_late) for r in found} == {T0: (1, 1, 0), T0 + 5 * DAY: (2, 2, 0)}
 
 
 def test_traffic_statistics_of_an_empty_fact_are_null(spark):

@@ -64,6 +64,15 @@ def test_forecast_golden_values(spark, toy_catalog):
     assert len([k for k in out if k[0] == 1]) == 12
 
 
+def test_a_null_segment_is_projected_like_any_other(spark, toy_catalog):
+    rows = spark.createDataFrame([_scenario(None, rpd=50), _scenario(1, rpd=50)], SCENARIO_DDL)
+    null, one = (fc.forecast(rows, toy_catalog).where(cond).drop("scenario_id").orderBy("month").collect()
+                 for cond in ("scenario_id IS NULL", "scenario_id = 1"))
+    assert len(null) == 12 and null == one and null[0].total_tokens > 0
+    weights = spark.createDataFrame([("cheap", 3.0)], "model_id string, risk_weight double")
+    assert {r.scenario_id: r.risk_score for r in fc.latency_risk(rows, weights).collect()} == {None: 100.0, 1: 100.0}
+
+
 def test_latency_risk_golden_values(spark):
     weights = spark.createDataFrame([("orca-xl-4", 3.0), ("orca-m-4", 1.5)], "model_id string, risk_weight double")
     rows = [_scenario(1, rpd=50, mix=(("orca-xl-4", 100.0),)), _scenario(2, rpd=50, mix=(("unknown", 100.0),)),
