@@ -6,8 +6,11 @@ block keeps the exclusive-or of its shingles' hashes.  Every differing shingle
 spoils at most one block, so similar sets agree on most blocks: they are joined on
 blocks, within bands of similar sizes, and compared in full afterwards.
 
-Of a set's blocks only the first few in hash order are joined: as many as can
+Of a set's blocks only the first few in one common order are joined: as many as can
 be spoiled, and a twentieth of its size more, a share of which must then agree.
+Any order finds all similar sets.  Frequent blocks come last in it, so that texts
+which only share a common passage seldom meet; how frequent blocks are is
+tallied over all texts in a table of fixed size.
 """
 
 from __future__ import annotations
@@ -30,6 +33,9 @@ FIRST_BAND = 64
 BLOCKS_PER_SMALLEST = 1.9
 BAND_BITS = 32
 
+# Counters of the table that tallies blocks, as a power of two.
+TALLY_BITS = 20
+
 LETTER_CODES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15
 
@@ -87,27 +93,76 @@ def parity_blocks(shingles: np.ndarray, band: int) -> np.ndarray:
     return mix64(np.bitwise_xor.reduceat(shingles, firsts) ^ mix64(places[firsts], 21), 20 + band)
 
 
-def join_keys(shingles: np.ndarray) -> np.ndarray:
-    """The keys on which a set meets every similar one; the low bits of a key name its band."""
+def blocks_by_band(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """The bands in which a set can meet a similar one, each with the set's blocks there."""
     size = len(shingles)
-    if not size:
-        return shingles
     band = 0
     while smallest_of_band(band + 1) <= size:
         band += 1
     bands = [band, band + 1] if 4 * size >= 3 * smallest_of_band(band + 1) else [band]
-    taken = size // 3 + 1 + size // 20
-    found = []
-    for band in bands:
-        keys = parity_blocks(shingles, band)
-        if len(keys) < taken and 0 not in bands:
-            bands.append(0)  # too few blocks to be sure of one in common: single shingles as well
-        found.append(np.sort(keys)[:taken] & ~np.uint64(BAND_BITS - 1) | np.uint64(band))
-    return np.concatenate(found)
+    found = [(band, parity_blocks(shingles, band)) for band in bands]
+    if 0 not in bands and any(len(keys) < joined_blocks(size) for _, keys in found):
+        found.append((0, parity_blocks(shingles, 0)))  # too few blocks to be sure of one in common: single shingles as well
+    return found
+
+
+def joined_blocks(size: int) -> int:
+    return size // 3 + 1 + size // 20
+
+
+def tally_places(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(64 - TALLY_BITS)).view(np.int64)
+
+
+def join_keys(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
+    """The keys on which a set meets every similar one: frequency in the high bits, the band in the low ones."""
+    if not len(shingles):
+        return shingles
+    ranked = [(band, frequency[tally_places(keys)].astype(np.uint64) << np.uint64(58) | keys >> np.uint64(6))
+              for band, keys in blocks_by_band(shingles)]
+    return np.concatenate([np.sort(keys)[:joined_blocks(len(shingles))] & ~np.uint64(BAND_BITS - 1) | np.uint64(band)
+                           for band, keys in ranked])
+
+
+def marked_texts(docs: DataFrame) -> DataFrame:
+    """Each text's id, number of shingles and fingerprint, and rows with a ``place`` that tally frequent blocks.
+
+    A task reports the counters that stand out among its own.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, seen, tally = WordHasher(), set(), np.zeros(1 << TALLY_BITS, np.int64)
+        names = ["doc_id", "n_shingles", "mark", "place"]
+        for batch in batches:
+            sizes, marks = [], []
+            for text in batch["text"]:
+                shingles = shingle_set(text.as_py(), hasher)
+                sizes.append(len(shingles))
+                marks.append(fingerprint(shingles))
+                if len(shingles) and marks[-1] not in seen:
+                    seen.add(marks[-1])
+                    for _, keys in blocks_by_band(shingles):
+                        np.add.at(tally, tally_places(keys), 1)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()),
+                                              pa.nulls(len(sizes), pa.int64())], names)
+        places = np.flatnonzero(tally > 4 * tally.mean() + 8)
+        none = pa.nulls(len(places), pa.int64())
+        yield pa.RecordBatch.from_arrays([none, pa.array(tally[places]), none, pa.array(places)], names)
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_shingles long, mark long, place long")
+
+
+def block_frequency(marked: DataFrame) -> np.ndarray:
+    """The binary logarithm of every counter of the tally, 0 where no task reported it."""
+    counted = marked.where("place IS NOT NULL").groupBy("place").agg(F.sum("n_shingles").alias("n")).toArrow()
+    frequency = np.zeros(1 << TALLY_BITS, np.uint8)
+    frequency[counted["place"].to_numpy()] = np.log2(counted["n"].to_numpy())
+    return frequency
 
 
-def _per_text(docs: DataFrame, schema: str, rows: Callable[[int | None, np.ndarray, int], dict | None], once: bool) -> DataFrame:
-    """Columns made from each text's id, shingles and fingerprint; ``once`` skips a task's repeated sets."""
+def _per_text(docs: DataFrame, schema: str, rows: Callable[[int | None, np.ndarray, int], dict]) -> DataFrame:
+    """Columns made from each text's id, shingles and fingerprint; empty sets and those a task has seen are left out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(), set()
@@ -116,10 +171,9 @@ def _per_text(docs: DataFrame, schema: str, rows: Callable[[int | None, np.ndarr
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 shingles = shingle_set(text.as_py(), hasher)
                 mark = fingerprint(shingles)
-                if once and (mark in seen or not len(shingles)):
+                if mark in seen or not len(shingles):
                     continue
-                if once:
-                    seen.add(mark)
+                seen.add(mark)
                 parts.append(rows(doc_id, shingles, mark))
             if parts:
                 yield pa.RecordBatch.from_pydict({
@@ -158,13 +212,14 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     """
     if percent < 75:
         raise ValueError("parity blocks are laid out for a similarity of at least 75 percent")
-    members = saved(_per_text(docs, "doc_id long, n_shingles long, mark long", lambda doc_id, shingles, mark: {
-        "doc_id": doc_id, "n_shingles": len(shingles), "mark": mark}, once=False), "text_marks")
+    marked = saved(marked_texts(docs), "text_marks")
+    frequency = block_frequency(marked)
+    members = marked.where("place IS NULL").drop("place")
     classes = (members.where("n_shingles > 0").groupBy("mark")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
 
     keyed = _per_text(docs, "key long, mark long", lambda doc_id, shingles, mark: {
-        "key": (keys := join_keys(shingles)).view(np.int64), "mark": np.full(len(keys), mark)}, once=True)
+        "key": (keys := join_keys(shingles, frequency)).view(np.int64), "mark": np.full(len(keys), mark)})
     in_key = Window.partitionBy("key").orderBy("mark")
     stars = saved(keyed.withColumns({"leader": F.first("mark").over(in_key), "before": F.lag("mark").over(in_key)})
                   .where("mark != leader AND mark != before").select("key", "mark", "leader"), "shared_blocks")
@@ -177,7 +232,7 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
                        .where(F.col("agreeing") >= needed).select("mark", "doc_id", needed.alias("needed")), "candidate_texts")
     texts = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = saved(_per_text(texts, "mark long, shingles binary", lambda doc_id, shingles, mark: {
-        "mark": mark, "shingles": shingles.tobytes()}, once=True).join(candidates, "mark", "left_semi")
+        "mark": mark, "shingles": shingles.tobytes()}).join(candidates, "mark", "left_semi")
         .groupBy("mark").agg(F.first("shingles").alias("shingles")), "candidate_sets")
 
     # First each set meets the leader it agrees with most, which joins up large groups at once.

@@ -85,6 +85,19 @@ def test_quality_counts(spark):
     assert [none[c] for c in quality_rules.COUNTS] == [0] * 5
 
 
+def test_similar_sets_meet_in_any_order_of_frequency():
+    draws = np.random.default_rng(1)
+    for size in (4, 30, 63, 70, 250, 300, 2000, 5000):
+        common = draws.integers(0, 2**64, size, np.uint64)
+        own = draws.integers(0, 2**64, (2, size // 7), np.uint64)
+        one, other = (np.unique(np.concatenate([common, rest])) for rest in own)  # 7 of 9 in common
+        frequency = draws.integers(0, 40, 1 << sketch_join.TALLY_BITS).astype(np.uint8)
+        keys = [sketch_join.join_keys(s, frequency) for s in (one, other)]
+        shared = np.intersect1d(*keys)
+        bands, counts = np.unique(shared & np.uint64(sketch_join.BAND_BITS - 1), return_counts=True)
+        assert counts.max() >= 3 * max(len(one), len(other)) // 80 + 1
+
+
 def test_near_copies_equal_brute_force(spark, odd_docs):
     texts = {}
     for seed, size in enumerate([3, 12, 40, 70, 150, 260, 700, 1500]):
