@@ -3,8 +3,9 @@
 A surrogate is drawn from a keyed hash of what it replaces, so the same person,
 address or number gets the same one in every text, and nobody without the key
 can tell which.  Letters become letters of their case, digits digits, and marks
-stay.  Names after a title become names of that gender and script.  Draws that
-clash are repeated until different originals have different surrogates.
+stay.  Names after a title become names of that gender and script, and so do
+their mentions without a title in the same text.  Draws that clash are repeated
+until different originals have different surrogates.
 """
 
 from __future__ import annotations
@@ -19,7 +20,16 @@ from meterwise.llm.tables import saved
 
 MALE_TITLES = "Mr|Herr|Monsieur|Señor|Господин"
 FEMALE_TITLES = "Mrs|Ms|Frau|Madame|Señora|Госпожа"
-TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.? "
+TITLE = rf"(?:{FEMALE_TITLES}|{MALE_TITLES})\.? (?:(?:Dr|Prof)\.? )*+"
+
+# A word of a name, with inner capitals and apostrophes but without a final 's; or an initial.
+NAME_WORD = r"\p{Lu}(?:[\p{L}\p{M}]|['’](?!(?:s|d|ll)(?!\p{L}))(?=\p{L}))++"
+NAME_PART = rf"(?:{NAME_WORD}|\p{{Lu}}\.?)"
+# What may stand before a word of a name: particles, which stay, and initials.
+BEFORE_WORD = (r"(?:(?:von|van|vom|zu|zur|der|den|ten|ter|de|del|della|di|da|do|dos|das|du|des|la|las|los|le|al|el|bin|ibn|ben)[ -]"
+               r"|[dl]['’]|\p{Lu}\.[ -]?|(?!I )\p{Lu} (?=\p{Lu}))*")
+# Endings that a mention may add to a name, as in "the Smiths" or "с Ивановым".
+CASE_ENDING = "(?:s|а|у|е|ым|ом|ой)?"
 
 # What counts as personal data, tried in this order at each place of a text.
 KINDS = {
@@ -28,7 +38,7 @@ KINDS = {
     "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\p{N})",
     "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})|(?<![\p{L}\p{N}])\+\d{8,15}(?!\p{N})",
     "card": r"(?<![\p{L}\p{N}])(?:\d{4}[ -]?){3}\d{1,7}(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}}){TITLE}\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
+    "name": rf"(?<!\p{{L}}){TITLE}(?:{BEFORE_WORD}{NAME_WORD}(?:[ -](?!{TITLE}){BEFORE_WORD}{NAME_WORD})*|\p{{Lu}}(?!\p{{L}}))",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
 
@@ -41,25 +51,52 @@ SYLLABLES = {"latin": "ba be da do fe ga ka le li lo ma me mi na no ra re ri ro
 ENDINGS = {"latin": {"male": "n", "female": "na"}, "cyrillic": {"male": "н", "female": "на"}}
 
 
-def kind_of(entity: Column) -> Column:
-    """The kind of a found entity; names are told apart by gender."""
-    gender = F.when(entity.rlike(rf"^(?:{FEMALE_TITLES})\.? "), "female").otherwise("male")
-    return (F.when(entity.contains("@"), "email").when(entity.rlike(f"^{TITLE}"), gender)
-            .when(entity.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "ip").when(entity.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), "secret")
-            .otherwise("number"))
+def parts_in(name: Column) -> Column:
+    """The words and initials of a name, without its title."""
+    return F.regexp_extract_all(F.regexp_replace(name, f"^{TITLE}", ""), F.lit(NAME_PART), F.lit(0))
+
+
+def personal_data(names: Column) -> Column:
+    """The pattern of all personal data in a text that has these ``names`` after titles."""
+    words = F.array_distinct(F.filter(F.flatten(F.transform(names, parts_in)), lambda w: F.length(w) > 1))
+    word = F.concat(F.lit("(?:"), F.replace(F.array_join(words, "|"), F.lit("."), F.lit("\\.")), F.lit(")"))
+    mention = bound(word, lambda w: F.concat(F.lit(rf"|(?<![\p{{L}}\p{{N}}])"), w, F.lit(f"(?:[ -]{BEFORE_WORD}"), w,
+                                             F.lit(rf")*(?={CASE_ENDING}(?!\p{{L}}))")))
+    return F.when(F.size(words) > 0, F.concat(F.lit(ANY), mention)).otherwise(F.lit(ANY))
+
+
+def with_kind(original: Column, names: Column) -> Column:
+    """A found entity with its kind; names are told apart by gender, without a title by that of the first who bears them."""
+
+    def gender(name: Column) -> Column:
+        return F.when(name.rlike(rf"^(?:{FEMALE_TITLES})\.? "), "female").otherwise("male")
+
+    bearers = bound(parts_in(original), lambda parts: F.filter(names, lambda n: F.arrays_overlap(parts_in(n), parts)))
+    kind = (F.when(original.contains("@"), "email").when(original.rlike(f"^{TITLE}"), gender(original))
+            .when(original.rlike(r"^\d{1,3}(?:\.\d{1,3}){3}$"), "ip").when(original.rlike("^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"), "secret")
+            .when(original.rlike(r"^\p{L}"), gender(F.get(bearers, F.lit(0)))).otherwise("number"))
+    return F.struct(kind.alias("kind"), original.alias("original"))
 
 
-def kept_start(entity: Column) -> Column:
+def kept_start(original: Column) -> Column:
     """What stays in front: a name's title, a phone number's country code."""
-    return F.regexp_extract(entity, rf"^(?:{TITLE}|\+\d{{1,3}}(?=[ .(-]))", 0)
+    return F.regexp_extract(original, rf"^(?:{TITLE}|\+\d{{1,3}}(?=[ .(-]))", 0)
+
+
+def replaced_rest(entity: Column) -> tuple[Column, Column]:
+    """What follows the kept start, and the pattern of what is replaced as one in it: each part of a name, or all."""
+    rest = F.substring(entity["original"], F.length(kept_start(entity["original"])) + 1, F.length(entity["original"]))
+    return rest, F.when(entity["kind"].isin("male", "female"), NAME_PART).otherwise("(?s).+")
 
 
 def parts_of(entity: Column) -> Column:
-    """What is replaced as one: each word of a name, or all of another entity."""
-    kind = kind_of(entity)
-    rest = F.substring(entity, F.length(kept_start(entity)) + 1, F.length(entity))
-    words = F.when(kind.isin("male", "female"), F.split(rest, " ")).otherwise(F.array(rest))
-    return F.transform(words, lambda w: F.struct(kind.alias("kind"), w.alias("value")))
+    """What is replaced as one, with the entity's kind."""
+    return F.transform(F.regexp_extract_all(*replaced_rest(entity), F.lit(0)), lambda w: F.struct(entity["kind"].alias("kind"), w.alias("value")))
+
+
+def filled(gaps: Column, between: Column) -> Column:
+    """The ``gaps`` of a text with what comes ``between`` them."""
+    return F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(F.get(between, i), F.lit("")))), "")
 
 
 def draw(kind: Column, value: Column, attempt: Column, key: str) -> Column:
@@ -117,11 +154,20 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with surrogates in ``text`` and their number in ``n_replaced``; a column of this name is replaced.
 
     E-mail addresses, phone and card numbers, IPv4 addresses, hexadecimal
-    secrets and names after a title are replaced in whole texts.  All else in a text, and all
-    other columns, stay as they are; null stays null, with 0 replaced.  Equal rows stay equal.
+    secrets and names after a title are replaced in whole texts, with every other
+    mention of such a name in the same text.  All capitalised words after a title
+    count as its name.  All else in a text, and all other columns, stay as they
+    are; null stays null, with 0 replaced.  Equal rows stay equal.
     """
-    entities = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-    held = saved(docs.select(F.xxhash64("text").alias("_text"), F.explode(entities).alias("entity")).distinct(), "personal_data")
+    names = F.when(F.col("text").rlike(TITLE), F.regexp_extract_all("text", F.lit(KINDS["name"]), F.lit(0))).otherwise(F.array().cast("array<string>"))
+
+    def searched(rows: DataFrame) -> DataFrame:
+        originals = F.when(F.col("text").rlike(HINT), F.regexp_extract_all("text", F.col("_pattern"), F.lit(0)))
+        return (rows.withColumn("_names", names).withColumn("_pattern", personal_data(F.col("_names")))
+                .withColumn("_entities", F.transform(originals, lambda o: with_kind(o, F.col("_names")))))
+
+    held = saved(searched(docs.select("text")).select(F.xxhash64("text").alias("_text"), F.explode("_entities").alias("entity")).distinct(),
+                 "personal_data")
     found = saved(held.select("entity").distinct().select("entity", F.explode(parts_of(F.col("entity"))).alias("part")), "personal_data")
     again = saved(repeated_draws(found.select("part.*").distinct(), key), "surrogates")
     # Only texts with a repeated draw need to know of it; they are matched by what they hold.
@@ -135,15 +181,11 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         def part(p: Column) -> Column:
             attempt = F.coalesce(F.try_element_at("_attempts", F.concat_ws("|", p["kind"], p["value"])), F.lit(0))
             return bound(attempt, lambda a: draw(p["kind"], p["value"], a, key))
-        return F.concat(kept_start(entity), F.array_join(F.transform(parts_of(entity), part), " "))
-
-    def rewritten(originals: Column) -> Column:
-        gaps = F.split("text", ANY, -1)
-        return F.array_join(F.transform(gaps, lambda gap, i: F.concat(gap, F.coalesce(
-            F.when(i < F.size(originals), bound(F.get(originals, i), surrogate)), F.lit("")))), "")
+        return F.concat(kept_start(entity["original"]), bound(F.transform(parts_of(entity), part), lambda parts: filled(
+            F.split(*replaced_rest(entity), -1), parts)))
 
-    counted = (docs.drop("n_replaced").withColumn("_entities", entities).withColumn("_text", F.xxhash64("text"))
-               .join(holders, "_text", "left"))
-    text = F.when(F.size("_entities") > 0, rewritten(F.col("_entities"))).otherwise(F.col("text"))
+    counted = searched(docs.drop("n_replaced")).withColumn("_text", F.xxhash64("text")).join(holders, "_text", "left")
+    rewritten = bound(F.transform("_entities", surrogate), lambda surrogates: filled(F.split("text", F.col("_pattern"), -1), surrogates))
+    text = F.when(F.size("_entities") > 0, rewritten).otherwise(F.col("text"))
     return (counted.withColumn("text", text).withColumn("n_replaced", F.coalesce(F.size("_entities"), F.lit(0)).cast("long"))
             .withColumn("n_replaced", F.greatest("n_replaced", F.lit(0))).select(*docs.drop("n_replaced").columns, "n_replaced"))

@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -178,6 +179,26 @@ def test_surrogates_keep_kind_and_identity(spark, odd_docs):
     assert surrogates.replace_personal_data(odd_docs, "key").where("n_replaced > 0").count() == 0
 
 
+def test_whole_names_and_their_later_mentions_are_replaced(spark):
+    # All names here are made up for the test.
+    texts = ["Mr John Michael Smith left. Smith's car stayed; John Smith said so, as did the Smiths of Smithfield.",
+             "Mrs Smith-Jones met Mr McDonald and Mr O'Brien. Jones, McDonald and O'Brien's son agreed.",
+             "Herr Dr. J. Berg und Frau von der Aue kamen. Aue sprach, Bergwerk blieb.",
+             "As I told Mr Lund I was late. I saw Lund.", "Smith without a title stays."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    name = r"(\p{Lu}\p{Ll}+)"
+    patterns = [rf"Mr {name} {name} {name} left\. \3's car stayed; \1 \3 said so, as did the \3s of Smithfield\.",
+                rf"Mrs {name}-{name} met Mr {name} and Mr {name}\. \2, \3 and \4's son agreed\.",
+                rf"Herr Dr\. {name} {name} und Frau von der {name} kamen\. \3 sprach, Bergwerk blieb\.",
+                rf"As I told Mr {name} I was late\. I saw \1\.", "Smith without a title stays\\."]
+    for row, pattern in zip(rows, patterns):
+        assert regex.fullmatch(pattern, row.text), row.text
+    for original in ["John", "Michael", "Jones", "Donald", "Brien", "Berg ", "Aue", "Lund"]:
+        assert not any(original in row.text for row in rows)
+    assert [row.n_replaced for row in rows] == [4, 6, 3, 2, 0]
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     names = [("male", f"Name{i}") for i in range(3000)]
     parts = spark.createDataFrame(names, "kind string, value string")
