@@ -31,13 +31,20 @@ BEFORE_WORD = (r"(?:(?:von|van|vom|zu|zur|der|den|ten|ter|de|del|della|di|da|do|
 # Endings that a mention may add to a name, as in "the Smiths" or "с Ивановым".
 CASE_ENDING = "(?:s|а|у|е|ым|ом|ой)?"
 
+IP = r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\p{N})"
+CARD = r"(?<![\p{L}\p{N}])(?:\d{4}[ -]?){3}\d{1,7}(?![\p{L}\p{N}])"
+
+# After a plus, 7 to 15 digits in groups of any length; an address or card number that follows is not part of it.
+GAP = r"[\p{Zs}\p{Pd}./]"
+INTERNATIONAL = rf"(?<![\p{{L}}\p{{N}}])\+\d(?:(?:(?:{GAP}?\(|\){GAP}?|{GAP})(?!{IP}|{CARD}))?\d){{6,14}}(?!\p{{N}})"
+
 # What counts as personal data, tried in this order at each place of a text.
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}_%+.-])[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
+    "email": r"(?<![\p{L}\p{N}_%+-])(?<![\p{L}\p{N}_%+-]\.)[\p{L}\p{N}_%+-]++(?:\.[\p{L}\p{N}_%+-]++)*+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)*\.\p{L}{2,}",
     "secret": r"(?<![\p{L}\p{N}])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![\p{L}\p{N}])",
-    "ip": r"(?<![\p{N}.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\p{N})",
-    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})|(?<![\p{L}\p{N}])\+\d{8,15}(?!\p{N})",
-    "card": r"(?<![\p{L}\p{N}])(?:\d{4}[ -]?){3}\d{1,7}(?![\p{L}\p{N}])",
+    "ip": IP,
+    "phone": r"(?<![\p{L}\p{N}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\p{N})|" + INTERNATIONAL,
+    "card": CARD,
     "name": rf"(?<!\p{{L}}){TITLE}(?:{BEFORE_WORD}{NAME_WORD}(?:[ -](?!{TITLE}){BEFORE_WORD}{NAME_WORD})*|\p{{Lu}}(?!\p{{L}}))",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
@@ -80,7 +87,7 @@ def with_kind(original: Column, names: Column) -> Column:
 
 def kept_start(original: Column) -> Column:
     """What stays in front: a name's title, a phone number's country code."""
-    return F.regexp_extract(original, rf"^(?:{TITLE}|\+\d{{1,3}}(?=[ .(-]))", 0)
+    return F.regexp_extract(original, rf"^(?:{TITLE}|\+\d{{1,3}}(?={GAP}|[()]))", 0)
 
 
 def replaced_rest(entity: Column) -> tuple[Column, Column]:

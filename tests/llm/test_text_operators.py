@@ -199,6 +199,20 @@ def test_whole_names_and_their_later_mentions_are_replaced(spark):
     assert [row.n_replaced for row in rows] == [4, 6, 3, 2, 0]
 
 
+def test_phone_numbers_of_any_grouping_and_addresses_after_dots_are_replaced(spark):
+    # All numbers and addresses here are made up for the test.
+    found = ["+33 1 23 45 67 89", "+49 30 12345678", "+44 20 7946 0958", "+49 (0)30 123-4567", "+34\u00a0612\u00a034\u00a056\u00a078",
+             "+4930123456", "john@x.example.com", "a.b@x.example.com"]
+    texts = [f"See ...{one}, ok." for one in found] + ["Call +33 1 23 45 67 89 10.20.30.40 now", "It rose +12 345 to 1.5"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = surrogates.replace_personal_data(docs, "key").orderBy("doc_id").collect()
+    assert [row.n_replaced for row in rows] == [1] * len(found) + [2, 0]
+    for row, one in zip(rows, found):
+        look = "".join(r"\w" if c.isalnum() else regex.escape(c) for c in one)
+        assert regex.fullmatch(rf"See \.\.\.{look}, ok\.", row.text) and one not in row.text, row.text
+    assert rows[0].text.startswith("See ...+33 ") and rows[-1].text == texts[-1]
+
+
 def test_clashing_surrogates_are_drawn_again(spark):
     names = [("male", f"Name{i}") for i in range(3000)]
     parts = spark.createDataFrame(names, "kind string, value string")
