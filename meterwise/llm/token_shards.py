@@ -103,8 +103,8 @@ def write_shards(docs: DataFrame, path: str, end_id: int = 2, tokenizer: str | N
 def read_documents(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
     """Documents in the shards at ``path`` with their ids, found through each shard's index.
 
-    ``doc_ids``: a short list of documents to fetch; by default all, repeated
-    rows included.  Shards that cannot hold a wanted id are not read.  ``ids``
+    ``doc_ids``: a short list of documents to fetch; by default all.  Rows that
+    repeat an id are included.  Shards that cannot hold a wanted id are not read.  ``ids``
     holds little-endian unsigned 32-bit integers.
     """
     shards = spark.read.schema(SHARD_SCHEMA).parquet(path)
@@ -123,13 +123,25 @@ def read_documents(spark: SparkSession, path: str, doc_ids: list[int] | None = N
     return shards.mapInArrow(read, DOCUMENT_SCHEMA)
 
 
+def stored_occurrences(index: PerfectHash, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The wanted ids once for each row that the shard has of them, with the keys of those rows."""
+    doc_ids, keys = [wanted[:0]], [keys_of(wanted[:0])]
+    while len(wanted):
+        tried = keys_of(wanted, len(keys) - 1)
+        stored = index.find(tried) >= 0
+        wanted = wanted[stored]
+        doc_ids.append(wanted)
+        keys.append(tried[stored])
+    return np.concatenate(doc_ids), np.concatenate(keys)
+
+
 def shard_documents(shard: dict, wanted: np.ndarray | None) -> Iterator[pa.RecordBatch]:
     """The wanted documents of one shard, a few thousand at a time."""
     index = PerfectHash(*(np.frombuffer(shard[c], "<u8" if c == "words" else "<u4") for c in INDEX_COLUMNS))
     doc_ids, nulls = np.frombuffer(shard["doc_ids"], "<i8"), shard["null_ids"]
     keys = document_keys(doc_ids, nulls)
     if wanted is not None:
-        doc_ids, keys, nulls = wanted, keys_of(wanted), 0
+        (doc_ids, keys), nulls = stored_occurrences(index, wanted), 0
     slots = index.find(keys)
     found = np.flatnonzero(slots >= 0)
     offsets, lengths = (np.frombuffer(shard[c], "<u4").astype(np.int64) for c in ("offsets", "lengths"))

@@ -68,6 +68,15 @@ def test_token_shards_round_trip(spark, odd_docs, tokenizer):
                      for r in docs.collect()}
 
 
+def test_token_shards_give_every_row_of_a_wanted_id(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b c"), (2, "b c"), (3, "d"), (None, "e")], "doc_id long, text string")
+    path = run_folder(spark, "shard_test")
+    token_shards.write_shards(docs, path)
+    rows = {ids: sorted((r.doc_id, bytes(r.ids)) for r in token_shards.read_documents(spark, path, ids and list(ids)).where("doc_id IS NOT NULL").collect())
+            for ids in [None, (2, 3, 9)]}
+    assert len(rows[2, 3, 9]) == 4 and rows[2, 3, 9] == [r for r in rows[None] if r[0] > 1]
+
+
 def test_url_rules_take_the_longest_match(spark):
     rules = [url_filter.Rule("allow", "com/"), url_filter.Rule("block", "example.com/en/")]
     urls = ["http://a.EXAMPLE.com/en/x", "http://example.com/de", "http://notexample.com/en/", None, "no scheme"]
