@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.llm import (chunked_encoding, embedding_links, language_id, packing, quality_neighbours, quality_rules,
-                           sketch_join, surrogates, token_shards, url_filter)
+from meterwise.llm import (chunked_encoding, embedding_links, language_id, packing, piece_encoding, quality_neighbours,
+                           quality_rules, sketch_join, surrogates, token_shards, url_filter)
 from meterwise.llm.tables import saved
 from meterwise.session import run_folder
 
@@ -91,3 +91,11 @@ def group_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def replace_personal_data(spark: SparkSession, base_dir: str, key: str = "surrogates") -> DataFrame:
     """Every document with its personal data replaced; keep ``key`` secret where the result is shared."""
     return surrogates.replace_personal_data(read_table(spark, base_dir, "documents"), key)
+
+
+def encode_by_pieces(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's token count in the piece vocabulary, with digests of its ids and of the text they decode to."""
+    coded = piece_encoding.encode_and_decode(read_table(spark, base_dir, "documents"))
+    listed = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(listed, 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
