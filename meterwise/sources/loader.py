@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -19,27 +20,27 @@ REPORT_SCHEMA = T.StructType([
 ])
 
 
-def read_raw_file(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw file with its declared schema; CSV binds columns by position and fails on bad values."""
+def read_raw_file(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read one raw Parquet file with its declared schema; a missing file counts as an empty table."""
     schema = schemas.RAW_TABLES[name]
-    if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True).option("enforceSchema", True)
-                .option("escape", '"').option("multiLine", True).option("mode", "FAILFAST")
-                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .csv(path))
-    return spark.read.schema(schema).parquet(path)
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
-def load_raw_tables(spark: SparkSession, sources: dict[str, str], target_root: str,
-                    fmt: str = "parquet") -> DataFrame:
+def load_raw_tables(spark: SparkSession, sources: dict[str, str], target_root: str) -> DataFrame:
     """Validate every source file, publish the clean ones, and report per table.
 
     All tables are validated in one job before anything is written.  Clean
     tables are published together as one build; a table that fails keeps its
     previously published version.  Rerunning on the same files publishes the
-    same rows again.
+    same rows again.  A missing file leaves its table empty.  CSV files go
+    through ``csv_ingest`` first.
     """
-    frames = {name: read_raw_file(spark, path, name, fmt) for name, path in sources.items()}
+    frames = {name: read_raw_file(spark, path, name) for name, path in sources.items()}
     summaries = [constraint_summary(name, df) for name, df in frames.items()]
     union = summaries[0]
     for s in summaries[1:]:

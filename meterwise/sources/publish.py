@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,16 +96,33 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
 
 
 def current_paths(spark: SparkSession, root: str) -> dict[str, str]:
-    """Table name -> folder of its newest published version (a few rows, read on the driver)."""
-    manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/_manifest")
+    """Table name -> folder of its newest published version (a few rows, read on the driver); empty before any build."""
+    try:
+        manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{root.rstrip('/')}/_manifest")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return {}
+        raise
     latest = manifest.groupBy("table_name").agg(F.max_by("path", "build_id").alias("path"))
     return {r.table_name: r.path for r in latest.collect()}
 
 
+def read_snapshot(spark: SparkSession, root: str, contracts: dict[str, T.StructType]) -> dict[str, DataFrame]:
+    """All published tables as of one moment, in contract column order.
+
+    The manifest is read once, so tables that were published together are
+    always seen together, whatever is published while they are in use.
+    """
+    return {name: _in_contract_order(spark.read.parquet(path), contracts[name])
+            for name, path in current_paths(spark, root).items() if name in contracts}
+
+
+def _in_contract_order(df: DataFrame, contract: T.StructType) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in contract.fields])
+
+
 def read_published(spark: SparkSession, root: str, name: str,
                    contract: T.StructType | None = None) -> DataFrame:
     """Read the current version of a published table, in contract column order."""
     df = spark.read.parquet(current_paths(spark, root)[name])
-    if contract is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType) for f in contract.fields])
-    return df
+    return df if contract is None else _in_contract_order(df, contract)

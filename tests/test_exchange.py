@@ -64,6 +64,13 @@ def test_loader_refuses_dirty_table_and_keeps_previous(spark, scratch_dir):
     assert [r.company_name for r in kept] == ["A"]
 
 
+def test_a_missing_file_leaves_its_table_empty(spark, scratch_dir):
+    target = f"{scratch_dir}/raw"
+    report = load_raw_tables(spark, {"endpoints": f"{scratch_dir}/none.parquet"}, target).first()
+    assert (report.rows_read, report.published) == (0, True)
+    assert read_published(spark, target, "endpoints").count() == 0
+
+
 def test_jdbc_round_trip_in_embedded_database(spark, sf0001):
     catalog = spark.read.parquet(os.path.join(sf0001, "model_catalog.parquet"))
     url = "jdbc:derby:memory:meterwise_test;create=true"
