@@ -1,8 +1,8 @@
 """The full quality suite: every declared check, and a publication gate.
 
-Both marts are first written as staged builds; the checks run on the
+Both marts are first written as one staged build; the checks run on the
 written tables (so the marts are computed once, not once per check) and on
-the raw tables behind the staging views.  The builds become current only if
+the raw tables behind the staging views.  The build becomes current only if
 every check passes.
 """
 
@@ -14,10 +14,10 @@ from pyspark.sql import types as T
 
 from meterwise import schemas
 from meterwise.operators import quality
-from meterwise.plans.build import default_mart_root, spread_by_date
+from meterwise.plans.build import default_mart_root, stage_marts
 from meterwise.plans.checks import TABLE_KEYS, WAREHOUSE_TABLES
-from meterwise.plans.marts import SnowflakeMart, StarMart
-from meterwise.sources.publish import commit_build, stage_build
+from meterwise.plans.marts import StarMart
+from meterwise.sources.publish import commit_build
 
 REPORT_SCHEMA = T.StructType([
     T.StructField("layer", T.StringType()),
@@ -53,16 +53,31 @@ MART_RELATIONSHIPS = [
 ]
 
 
+# Allowed values: (table, column) -> list.
+RAW_VALUES = {("api_requests", "http_status"): quality.ACCEPTED_HTTP_STATUS, ("users", "billing_tier"): quality.ACCEPTED_BILLING_TIERS,
+              ("users", "region"): quality.ACCEPTED_REGIONS}
+MART_VALUES = {
+    ("fct_api_requests", "http_status"): quality.ACCEPTED_HTTP_STATUS, ("fct_api_requests_sf", "http_status"): quality.ACCEPTED_HTTP_STATUS,
+    ("dim_users", "billing_tier"): quality.ACCEPTED_BILLING_TIERS, ("dim_users", "region"): quality.ACCEPTED_REGIONS,
+    ("dim_users_sf", "region"): quality.ACCEPTED_REGIONS, ("dim_billing_tiers", "tier_name"): quality.ACCEPTED_BILLING_TIERS,
+    ("dim_companies", "company_size_band"): quality.ACCEPTED_SIZE_BANDS}
+
+
 def _count_row(layer: str, check: str, table: str, column: str | None, violations: DataFrame) -> DataFrame:
     return violations.agg(F.count(F.lit(1)).alias("n_failures")).select(
         F.lit(layer).alias("layer"), F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
         F.lit(column).cast("string").alias("column_name"), "n_failures")
 
 
-def _not_null_rows(layer: str, tables: dict[str, DataFrame]) -> DataFrame:
-    return quality.check_not_null(tables).select(
-        F.lit(layer).alias("layer"), F.lit("not_null").alias("check_name"), "table_name", "column_name",
-        F.col("n_nulls").alias("n_failures"))
+def row_rules(layer: str, name: str, table: DataFrame, allowed: dict[tuple[str, str], list]) -> DataFrame:
+    """Failures of every null and accepted-value rule of a table, counted in one pass over it."""
+    rules = {("not_null", column): F.col(column).isNull() for column in table.columns}
+    rules |= {("accepted_values", column): ~F.col(column).isin(*values) for (owner, column), values in allowed.items() if owner == name}
+    counts = table.agg(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.count_if(broken).alias("n_failures"))
+        for (check, column), broken in rules.items()]).alias("counts"))
+    return counts.select(F.inline("counts")).select(F.lit(layer).alias("layer"), "check_name", F.lit(name).alias("table_name"),
+                                                    "column_name", "n_failures")
 
 
 def _unique_rows(layer: str, tables: dict[str, DataFrame], keys: dict[str, list[str]]) -> list[DataFrame]:
@@ -75,30 +90,12 @@ def _unique_rows(layer: str, tables: dict[str, DataFrame], keys: dict[str, list[
     return out
 
 
-def _accepted_rows(layer: str, columns: list[tuple[str, DataFrame, str, list]]) -> list[DataFrame]:
-    return [_count_row(layer, "accepted_values", t, c,
-                       df.filter(F.col(c).isNotNull() & ~F.col(c).isin(*allowed)))
-            for t, df, c, allowed in columns]
-
-
 def run_checks(spark: SparkSession, raw: dict[str, DataFrame], marts: dict[str, DataFrame]) -> DataFrame:
     """One row per declared check with its failure count."""
-    frames = [_not_null_rows("staging", raw)]
+    frames = [row_rules("staging", name, table, RAW_VALUES) for name, table in raw.items()]
+    frames += [row_rules("marts", name, table, MART_VALUES) for name, table in marts.items()]
     frames += _unique_rows("staging", raw, {t: [k] for t, k in TABLE_KEYS.items()})
-    frames += _accepted_rows("staging", [
-        ("api_requests", raw["api_requests"], "http_status", quality.ACCEPTED_HTTP_STATUS),
-        ("users", raw["users"], "billing_tier", quality.ACCEPTED_BILLING_TIERS),
-        ("users", raw["users"], "region", quality.ACCEPTED_REGIONS)])
-    frames.append(_not_null_rows("marts", marts))
     frames += _unique_rows("marts", marts, MART_KEYS)
-    frames += _accepted_rows("marts", [
-        ("fct_api_requests", marts["fct_api_requests"], "http_status", quality.ACCEPTED_HTTP_STATUS),
-        ("fct_api_requests_sf", marts["fct_api_requests_sf"], "http_status", quality.ACCEPTED_HTTP_STATUS),
-        ("dim_users", marts["dim_users"], "billing_tier", quality.ACCEPTED_BILLING_TIERS),
-        ("dim_users", marts["dim_users"], "region", quality.ACCEPTED_REGIONS),
-        ("dim_users_sf", marts["dim_users_sf"], "region", quality.ACCEPTED_REGIONS),
-        ("dim_billing_tiers", marts["dim_billing_tiers"], "tier_name", quality.ACCEPTED_BILLING_TIERS),
-        ("dim_companies", marts["dim_companies"], "company_size_band", quality.ACCEPTED_SIZE_BANDS)])
     for child, ccol, parent, pcol in MART_RELATIONSHIPS:
         orphans = marts[child].filter(F.col(ccol).isNotNull()).join(
             marts[parent].select(F.col(pcol).alias(ccol)), ccol, "left_anti")
@@ -114,25 +111,15 @@ def run_checks(spark: SparkSession, raw: dict[str, DataFrame], marts: dict[str,
 
 
 def quality_suite(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Run every check; publish both marts only when all pass; return the report."""
+    """Run every check; publish both marts in one step if all pass; return the report."""
     root = root or default_mart_root(spark, base_dir, "gated")
     star = StarMart.from_folder(spark, base_dir)
-    sf = SnowflakeMart(star)
-    star_tables = dict(star.tables())
-    star_tables["fct_api_requests"] = spread_by_date(star_tables["fct_api_requests"])
-    sf_tables = dict(sf.tables())
-    sf_tables["fct_api_requests_sf"] = spread_by_date(sf_tables["fct_api_requests_sf"])
-    contracts = schemas.MART_CONTRACTS
-    star_build = stage_build(spark, f"{root}/star", star_tables, {"fct_api_requests": "date_key"}, contracts)
-    sf_build = stage_build(spark, f"{root}/snowflake", sf_tables, {"fct_api_requests_sf": "date_key"}, contracts)
-    written = {name: spark.read.parquet(path)
-               for build in (star_build, sf_build) for name, path in build.paths().items()}
-    raw = {t: star.raw.table(t) for t in WAREHOUSE_TABLES}
-    rows = run_checks(spark, raw, written).collect()
+    build = stage_marts(spark, star, root)
+    written = {name: spark.read.parquet(path) for name, path in build.paths().items()}
+    rows = run_checks(spark, {t: star.raw.table(t) for t in WAREHOUSE_TABLES}, written).collect()
     all_passed = all(r.n_failures == 0 for r in rows)
     if all_passed:
-        commit_build(spark, star_build)
-        commit_build(spark, sf_build)
+        commit_build(spark, build)
     report = [(r.layer, r.check_name, r.table_name, r.column_name, r.n_failures, r.n_failures == 0, all_passed)
               for r in rows]
     return spark.createDataFrame(report, REPORT_SCHEMA)
