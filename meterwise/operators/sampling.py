@@ -29,6 +29,9 @@ OUTPUT_RATIO, OUTPUT_LOG_MEAN, OUTPUT_LOG_SD, OUTPUT_RANGE = 0.6, 4.0, 0.8, (1,
 
 _POS_BITS = 33
 
+# Steps that a range of values is counted in, and rows that may be sorted in one place.
+STEPS, SORTED_ROWS = 1024, 100_000
+
 
 def global_row_number(df: DataFrame, order: list, name: str = "seq") -> DataFrame:
     """Number rows 1..n in ``order`` without gathering them in one partition.
@@ -119,26 +122,43 @@ def weighted_sample_with_replacement(spark, n: int, candidates: DataFrame, seed:
     return picked.join(indexed.select("weight_class", "_g", key), ["weight_class", "_g"]).select("sample_id", key)
 
 
+def smallest_rows(rows: DataFrame, k: int, value: str, key: str) -> DataFrame:
+    """The ``k`` rows of smallest ``value`` (a finite double; ties by ``key``), or all if there are fewer.
+
+    The range that holds the k-th value is narrowed by counting rows in equal
+    steps, until few rows are left in it.  Only those are sorted; all rows
+    below them are taken as they are, so no task gathers ``k`` rows.
+    """
+    n, low, high = rows.agg(F.count(F.lit(1)), F.min(value), F.max(value)).first()
+    if n <= k:
+        return rows
+    below = 0  # rows under ``low``, all of them among the smallest
+    while n > SORTED_ROWS and low < high:
+        width = (high - low) / STEPS
+        if low + width == low:
+            break
+        inside = rows.where(F.col(value).between(low, high))
+        step = F.least(F.floor((F.col(value) - low) / width), F.lit(STEPS - 1))
+        counts = inside.groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("n"), F.min(value).alias("low"), F.max(value).alias("high"))
+        for found in counts.orderBy("step").collect():  # at most STEPS rows
+            if below + found.n >= k:
+                break
+            below += found.n
+        n, low, high = found.n, found.low, found.high
+    rest = rows.where(F.col(value).between(low, high)).orderBy(value, key).limit(k - below)
+    return rows.where(F.col(value) < low).unionByName(rest)
+
+
 def weighted_sample_without_replacement(population: DataFrame, k: int, seed: int,
-                                        key: str = "request_id", weight: str = "weight",
-                                        oversample: float = 2.0) -> DataFrame:
+                                        key: str = "request_id", weight: str = "weight") -> DataFrame:
     """Exactly min(k, n) distinct rows by successive weighted draws (Efraimidis-Spirakis).
 
-    Each row gets the key -ln(u) / w and the k smallest keys win.  Rows whose
-    key is above a cut expected to pass about ``oversample`` x k rows are
-    dropped before the top-k; if fewer than k survive, the cut is skipped.
+    Each row gets the value -ln(u) / w and the k smallest win.  The values are
+    computed once and kept in the checkpoint folder.
     """
-    pop = population.filter(F.col(weight) > 0)
-    keyed = pop.select(key, weight, (-F.log(rnd.uniform(seed, "without", key)) / F.col(weight)).alias("_key"))
-    stats = pop.agg(F.count(F.lit(1)).alias("n"), F.sum(weight).alias("w")).first()
-    n, total_w = int(stats.n), float(stats.w or 0.0)
-    take = min(k, n)
-    if take == 0:
-        return keyed.limit(0).select(key, weight)
-    cut = oversample * take / total_w
-    survivors = keyed.filter(F.col("_key") <= F.lit(cut))
-    source = survivors if survivors.count() >= take else keyed
-    return source.orderBy(F.col("_key").asc(), F.col(key).asc()).limit(take).select(key, weight)
+    drawn = (population.filter(F.col(weight) > 0)
+             .select(key, weight, (-F.log(rnd.uniform(seed, "without", key)) / F.col(weight)).alias("_draw")).checkpoint())
+    return smallest_rows(drawn, k, "_draw", key).select(key, weight)
 
 
 def seeded_columns(requests: DataFrame, seed: int, key: str = "request_id") -> DataFrame:

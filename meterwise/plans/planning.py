@@ -140,6 +140,12 @@ def calibrate_by_industry(spark: SparkSession, base_dir: str) -> DataFrame:
     return cal.calibrate(star.fact, star.dim_models, _industry_of_user(star), ["industry"])
 
 
+def calibrate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A calibrated scenario for every billing tier, company and user, in one job."""
+    star = StarMart.from_folder(spark, base_dir)
+    return cal.calibrate(star.fact, star.dim_models, cal.user_segments(star.raw.users), ["segment_type", "segment"])
+
+
 def scenario_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four presets plus the observed scenario (default preset when none)."""
     return fc.scenario_table(spark, calibrate_baseline(spark, base_dir))

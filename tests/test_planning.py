@@ -116,3 +116,23 @@ def test_scenario_table_falls_back_without_baseline(spark, sf001):
     assert set(rows) == {"STARTUP", "MID-MARKET", "ENTERPRISE", "HYPERSCALE", "OBSERVED"}
     assert rows["OBSERVED"].mau == 5000 and rows["OBSERVED"].revenue_per_user_month == 49.0
     assert [e.model_id for e in rows["STARTUP"].model_mix] == ["orca-m-4", "orca-s-4", "orca-xl-4"]
+
+
+def test_scenarios_of_tiers_companies_and_users(spark, scratch_dir):
+    from tests.warehouse import request, user, write_warehouse
+    requests = [request(i, "a", f"2025-09-{1 + i % 2:02} 10:00", tokens=(125, 175)) for i in range(6)]
+    requests += [request(10, "b", "2025-09-03 10:00", "small", tokens=(None, None)), request(11, "b", "2025-09-03 11:00", "big", tokens=(None, None)),
+                 request(12, "b", "2025-09-03 12:00", "old", tokens=(None, None)), request(13, "c", "2025-09-03 10:00", "old")]
+    users = [user("a"), user("a", "Enterprise", "Zeta"), user("b", None), user("c", "Free", "Birch")]
+    base = write_warehouse(spark, f"{scratch_dir}/raw", requests, users)
+    rows = {(r.segment_type, r.segment): tuple(r)[2:] for r in planning.calibrate_by_segment(spark, base).collect()}
+    only_big, both = [("big", 100)], [("big", 50), ("small", 50)]
+    assert rows == {
+        ("tier", "Enterprise"): (1, 3, 100, 200, only_big, 6, 2), ("tier", None): (1, 3, 50, 50, both, 3, 1),
+        ("company", "Acme"): (2, 2, 100, 200, [("big", 88), ("small", 12)], 9, 3),
+        ("user", "a"): (1, 3, 100, 200, only_big, 6, 2), ("user", "b"): (1, 3, 50, 50, both, 3, 1)}
+    baseline = planning.calibrate_baseline(spark, base).first()
+    assert (baseline.mau, baseline.requests_per_user_day, baseline.n_requests, baseline.window_days) == (3, 1, 10, 3)
+    assert baseline.model_mix == [("big", 88), ("small", 12)]
+    no_traffic = write_warehouse(spark, f"{scratch_dir}/none", [], users)
+    assert planning.calibrate_baseline(spark, no_traffic).count() == 0

@@ -70,6 +70,18 @@ def test_sample_without_replacement_exact_size_and_bias(spark):
     assert everything.count() == pop.filter("weight > 0").count()
 
 
+def test_smallest_rows_are_exact_without_sorting_them_all(spark, monkeypatch):
+    monkeypatch.setattr(smp, "SORTED_ROWS", 20)
+    monkeypatch.setattr(smp, "STEPS", 8)
+    values = [float(i % 500) ** 3 for i in range(3000)] + [7.5] * 200  # ties, and values far apart
+    rows = spark.createDataFrame(list(enumerate(values)), "id long, value double").repartition(5)
+    expected = sorted((value, i) for i, value in enumerate(values))
+    for k in (0, 1, 7, 20, 150, 1700, 3199, 3200, 9999):
+        found = smp.smallest_rows(rows, k, "value", "id").collect()
+        assert sorted((r.value, r.id) for r in found) == expected[:k]
+    assert smp.smallest_rows(rows.limit(0), 5, "value", "id").count() == 0
+
+
 def test_seeded_columns_distributions(spark):
     reqs = spark.createDataFrame([(f"req_{i:011d}",) for i in range(20000)], "request_id string")
     out = smp.seeded_columns(reqs, 42)
