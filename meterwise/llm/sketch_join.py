@@ -11,6 +11,10 @@ be spoiled, and a twentieth of its size more, a share of which must then agree.
 Any order finds all similar sets.  Frequent blocks come last in it, so that texts
 which only share a common passage seldom meet; how frequent blocks are is
 tallied over all texts in a table of fixed size.
+
+Where many sets share a block all the same, as many different copies of one text do,
+they form a family.  Its sets are compared in blocks, many at once, and only as
+many links as join them up are returned.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components
+from meterwise.llm.embedding_links import local_roots, runs
 from meterwise.llm.hashing import mix64
 from meterwise.llm.tables import saved
 
@@ -33,8 +38,14 @@ FIRST_BAND = 64
 BLOCKS_PER_SMALLEST = 1.9
 BAND_BITS = 32
 
-# Counters of the table that tallies blocks, as a power of two.
+# Counters of the table that tallies blocks, as a power of two, and the parts in which tasks report it.
 TALLY_BITS = 20
+TALLY_PARTS = 64
+
+# Sets that may meet pair by pair on a block; where more share one, they are compared as a family, in blocks of sets and tables of shingles.
+FEW = 32
+FAMILY_BLOCK = 1024
+TABLE_WIDTH = 2048
 
 LETTER_CODES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
 BASE = 0x9E3779B97F4A7C15
@@ -125,14 +136,11 @@ def join_keys(shingles: np.ndarray, frequency: np.ndarray) -> np.ndarray:
 
 
 def marked_texts(docs: DataFrame) -> DataFrame:
-    """Each text's id, number of shingles and fingerprint, and rows with a ``place`` that tally frequent blocks.
-
-    A task reports the counters that stand out among its own.
-    """
+    """Each text's id, number of shingles and fingerprint, and a task's tally of blocks as rows with a ``part``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, seen, tally = WordHasher(), set(), np.zeros(1 << TALLY_BITS, np.int64)
-        names = ["doc_id", "n_shingles", "mark", "place"]
+        hasher, seen, tally = WordHasher(), set(), np.zeros(1 << TALLY_BITS, np.uint32)
+        names = ["doc_id", "n_shingles", "mark", "part", "tally"]
         for batch in batches:
             sizes, marks = [], []
             for text in batch["text"]:
@@ -144,21 +152,34 @@ def marked_texts(docs: DataFrame) -> DataFrame:
                     for _, keys in blocks_by_band(shingles):
                         np.add.at(tally, tally_places(keys), 1)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()),
-                                              pa.nulls(len(sizes), pa.int64())], names)
-        places = np.flatnonzero(tally > 4 * tally.mean() + 8)
-        none = pa.nulls(len(places), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, pa.array(tally[places]), none, pa.array(places)], names)
+                                              pa.nulls(len(sizes), pa.int32()), pa.nulls(len(sizes), pa.binary())], names)
+        if seen:
+            none = pa.nulls(TALLY_PARTS, pa.int64())
+            parts = [part.tobytes() for part in np.split(tally, TALLY_PARTS)]
+            yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(TALLY_PARTS), pa.int32()), pa.array(parts, pa.binary())], names)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id long, n_shingles long, mark long, place long")
+        run, "doc_id long, n_shingles long, mark long, part int, tally binary")
 
 
 def block_frequency(marked: DataFrame) -> np.ndarray:
-    """The binary logarithm of every counter of the tally, 0 where no task reported it."""
-    counted = marked.where("place IS NOT NULL").groupBy("place").agg(F.sum("n_shingles").alias("n")).toArrow()
-    frequency = np.zeros(1 << TALLY_BITS, np.uint8)
-    frequency[counted["place"].to_numpy()] = np.log2(counted["n"].to_numpy())
-    return frequency
+    """How much each counter of the summed tally stands out, in steps of the square root of two; 0 if it does not."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, tally in zip(batch["part"].to_pylist(), batch["tally"]):
+                sums[part] = sums.get(part, 0) + np.frombuffer(tally.as_buffer(), np.uint32).astype(np.int64)
+        yield pa.RecordBatch.from_pydict({"part": pa.array(sums, pa.int32()), "tally": pa.array([s.tobytes() for s in sums.values()], pa.binary())})
+
+    tallies = marked.where("part IS NOT NULL").select("part", "tally").repartition("part")
+    total = np.zeros((TALLY_PARTS, (1 << TALLY_BITS) // TALLY_PARTS), np.int64)
+    for row in tallies.mapInArrow(add_up, "part int, tally binary").toArrow().to_pylist():
+        total[row["part"]] = np.frombuffer(row["tally"], np.int64)
+    # What unrelated blocks put into a counter, and chance on top.
+    usual = np.median(total)
+    above = total.ravel() - usual - 4 * np.sqrt(usual) - 2
+    return np.minimum(63, 2 * np.log2(np.maximum(above, 1))).astype(np.uint8)
 
 
 def _per_text(docs: DataFrame, schema: str, rows: Callable[[int | None, np.ndarray, int], dict]) -> DataFrame:
@@ -201,6 +222,51 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def family_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (``a``, ``b``) that join up all similar sets of each family; ``members`` has ``mark`` and ``family``.
+
+    A family is cut into blocks of bounded size and every two blocks meet in a
+    task, where the common shingles of all their sets are counted at once.
+    """
+    blocks = (members.groupBy("family").agg(F.ceil(F.count("*") / FAMILY_BLOCK).cast("long").alias("blocks")))
+    own = F.pmod(F.xxhash64("mark"), F.col("blocks"))
+    met = (members.join(blocks, "family").withColumn("own", own)
+           .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+           .select("mark", "family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")).join(sets, "mark"))
+    keys = ["family", "low", "high"]
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in runs(batches, keys):
+            marks = group["mark"].to_numpy()
+            found = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]]
+            sizes = np.array([len(s) for s in found])
+            linked = 100 * (common := common_counts(found, sizes)) >= percent * (sizes[:, None] + sizes - common)
+            roots = local_roots(linked)
+            moved = roots != np.arange(len(roots))
+            yield pa.RecordBatch.from_pydict({"a": marks[moved], "b": marks[roots[moved]]})
+
+    return met.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+
+
+def common_counts(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each two sets have in common, by products of membership tables for some shingles at a time."""
+    shingles, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rows = np.repeat(np.arange(len(sets)), sizes)
+    shared = counts > 1
+    places = np.cumsum(shared) - 1
+    rows, columns = rows[shared[columns]], places[columns[shared[columns]]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(shared.sum()), TABLE_WIDTH):
+        some = slice(*np.searchsorted(columns, [start, start + TABLE_WIDTH]))
+        table = np.zeros((len(sets), TABLE_WIDTH), np.float32)
+        table[rows[some], columns[some] - start] = 1
+        common += table @ table.T
+    common[np.diag_indices(len(sets))] = sizes
+    return common.astype(np.int64)
+
+
 def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``group_id`` for every row of ``docs``.
 
@@ -214,7 +280,7 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
         raise ValueError("parity blocks are laid out for a similarity of at least 75 percent")
     marked = saved(marked_texts(docs), "text_marks")
     frequency = block_frequency(marked)
-    members = marked.where("place IS NULL").drop("place")
+    members = marked.where("part IS NULL").drop("part", "tally")
     classes = (members.where("n_shingles > 0").groupBy("mark")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size")))
 
@@ -230,7 +296,8 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     candidates = saved(shared.groupBy("mark", F.col("key").bitwiseAND(BAND_BITS - 1).alias("band")).count()
                        .groupBy("mark").agg(F.max("count").alias("agreeing")).join(classes, "mark")
                        .where(F.col("agreeing") >= needed).select("mark", "doc_id", needed.alias("needed")), "candidate_texts")
-    texts = docs.select("doc_id", "text").join(candidates.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = docs.select("doc_id", "text").join(candidates.select(F.col("doc_id").alias("first_id")).distinct(),
+                                               F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     sets = saved(_per_text(texts, "mark long, shingles binary", lambda doc_id, shingles, mark: {
         "mark": mark, "shingles": shingles.tobytes()}).join(candidates, "mark", "left_semi")
         .groupBy("mark").agg(F.first("shingles").alias("shingles")), "candidate_sets")
@@ -241,11 +308,16 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     links = saved(similar_pairs(closest, sets, percent), "similar_texts")
     grouped = connected_components(links)
 
-    # Then all sets that share blocks and are not in one group yet.
+    # Then all sets that share blocks and are not in one group yet: in families where many share one, pair by pair elsewhere.
     placed = saved(shared.join(candidates, "mark").join(grouped, F.col("mark") == F.col("node"), "left")
                    .select("key", "mark", "needed", F.coalesce("component", "mark").alias("group")), "placed_blocks")
-    split = placed.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
-    open_blocks = placed.join(split.select("key"), "key", "left_semi")
+    split = (placed.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("members"),
+                                       F.min("mark").alias("first")).where("least != most"))
+    crowded = placed.join(split.where(F.col("members") > FEW), "key").select(F.col("mark").alias("a"), F.col("first").alias("b"))
+    families = saved(connected_components(crowded).select(F.col("node").alias("mark"), F.col("component").alias("family")), "text_families")
+    links = links.unionByName(saved(family_links(families, sets, percent), "similar_texts"))
+
+    open_blocks = placed.join(split.where(F.col("members") <= FEW).select("key"), "key", "left_semi")
     one, other = open_blocks.alias("one"), open_blocks.alias("other")
     further = (one.join(other, F.expr("one.key = other.key AND one.group < other.group"))
                .groupBy(F.col("one.mark").alias("a"), F.col("other.mark").alias("b"))

@@ -135,6 +135,35 @@ def test_near_copies_equal_brute_force(spark, odd_docs):
     assert all(r.n_shingles == len(sets[r.doc_id]) for r in rows)
 
 
+def test_families_of_copies_equal_pairwise_comparison(spark, monkeypatch):
+    monkeypatch.setattr(sketch_join, "FAMILY_BLOCK", 32)
+    monkeypatch.setattr(sketch_join, "TABLE_WIDTH", 64)
+    base, passage = words(20, 150), words(21, 60)
+    texts = {}
+    for i in range(200):  # copies with different changes: some pairs are similar, some only through others
+        changed = list(base)
+        for at in random.Random(i).sample(range(150), i % 10):
+            changed[at] = f"new{i}x{at}"
+        texts[i] = " ".join(changed)
+    texts |= {1000 + i: " ".join(words(100 + i, 25) + passage) for i in range(100)}  # a common passage, but not similar
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(50)
+    sets = {i: {tuple(t.split()[j:j + 5]) for j in range(len(t.split()) - 4)} for i, t in texts.items()}
+    root = {i: i for i in texts}
+    for a, b in itertools.combinations(texts, 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            low, high = sorted([root[a], root[b]])
+            root = {i: low if r == high else r for i, r in root.items()}
+    assert {r.doc_id: r.component_id for r in sketch_join.group_texts(docs).collect()} == root
+    assert len(set(root.values())) > 100
+
+
+def test_a_row_without_an_id_links_its_neighbours(spark):
+    base = words(30, 100)
+    texts = [(1, base), (None, base[:88] + words(31, 12)), (2, base[12:88] + words(31, 12))]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in sketch_join.group_texts(docs).collect()} == {1: 1, 2: 1, None: 1}
+
+
 def test_embedding_links_equal_brute_force(spark):
     draw = np.random.default_rng(3)
     centres = draw.standard_normal((20, 16))
