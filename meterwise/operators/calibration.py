@@ -25,7 +25,7 @@ def traffic_partials(fact: DataFrame) -> DataFrame:
     return fact.groupBy("user_key", "date_key", "model_key").agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("tokens_input").alias("_in_sum"), F.count("tokens_input").alias("_in_n"),
-        F.sum("tokens_output").alias("_out_sum"), F.count("tokens_output").alias("_out_n"))
+        F.sum("tokens_output").alias("_out_sum"), F.count("tokens_output").alias("_out_n"), F.sum("cost_usd").alias("_cost"))
 
 
 def mix_percent(counts: DataFrame, segment: list[str]) -> DataFrame:
@@ -87,9 +87,15 @@ def calibrate(fact: DataFrame, models: DataFrame, segment_of_user: DataFrame | N
     The fact is read once: grouping sets give each segment one row per user, per
     date and per model, and everything is counted from those.
     """
+    return calibrate_partials(traffic_partials(fact), models, segment_of_user, segment)
+
+
+def calibrate_partials(partials: DataFrame, models: DataFrame, segment_of_user: DataFrame | None = None,
+                       segment: list[str] | None = None) -> DataFrame:
+    """``calibrate`` from the rows of ``traffic_partials``."""
     seg = list(segment or [])
     active = models.select("model_key", F.when(F.col("is_active"), F.col("model_id")).alias("model_id"))
-    partials = traffic_partials(fact).join(active, "model_key")
+    partials = partials.join(active, "model_key")
     if seg:
         partials = partials.join(segment_of_user.select("user_key", *seg), "user_key")
     kinds = ["user_key", "date_key", "model_id"]

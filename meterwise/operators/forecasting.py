@@ -226,6 +226,17 @@ def preset_scenarios(spark: SparkSession) -> DataFrame:
     return spark.sql(" UNION ALL ".join(rows))
 
 
+def observed_scenario(baseline: DataFrame) -> DataFrame:
+    """A calibrated baseline as a scenario with the default revenue and overhead."""
+    return baseline.select(
+        F.lit(OBSERVED_NAME).alias("scenario_name"), F.col("mau").cast("bigint").alias("mau"),
+        "requests_per_user_day", "avg_input_tokens", "avg_output_tokens",
+        F.transform("model_mix", lambda e: F.struct(e["model_id"].alias("model_id"),
+                                                    e["pct"].cast("double").alias("pct"))).alias("model_mix"),
+        F.lit(OBSERVED_REVENUE_PER_USER).alias("revenue_per_user_month"),
+        F.lit(OBSERVED_OVERHEAD).alias("infra_overhead"))
+
+
 def scenario_table(spark: SparkSession, baseline: DataFrame) -> DataFrame:
     """The presets plus the observed scenario, which falls back to the default preset.
 
@@ -233,13 +244,7 @@ def scenario_table(spark: SparkSession, baseline: DataFrame) -> DataFrame:
     priority and the lowest priority wins in a single-group aggregation.
     """
     presets = preset_scenarios(spark)
-    observed = baseline.select(
-        F.lit(OBSERVED_NAME).alias("scenario_name"), F.col("mau").cast("bigint").alias("mau"),
-        "requests_per_user_day", "avg_input_tokens", "avg_output_tokens",
-        F.transform("model_mix", lambda e: F.struct(e["model_id"].alias("model_id"),
-                                                    e["pct"].cast("double").alias("pct"))).alias("model_mix"),
-        F.lit(OBSERVED_REVENUE_PER_USER).alias("revenue_per_user_month"),
-        F.lit(OBSERVED_OVERHEAD).alias("infra_overhead"), F.lit(0).alias("_priority"))
+    observed = observed_scenario(baseline).withColumn("_priority", F.lit(0))
     fallback = presets.filter(F.col("scenario_name") == DEFAULT_PRESET).withColumn(
         "scenario_name", F.lit(OBSERVED_NAME)).withColumn("_priority", F.lit(1))
     cols = [c for c in presets.columns]

@@ -258,3 +258,12 @@ def status_shares_by_endpoint(fact: DataFrame, endpoints: DataFrame) -> DataFram
 
 def request_date_key(col: str = "request_timestamp") -> F.Column:
     return date_key(col)
+
+
+def endpoint_latency_by_version(fact: DataFrame, endpoints: DataFrame) -> DataFrame:
+    """Exact latency percentiles per API version and endpoint, deprecated ones marked."""
+    latency = F.col("latency_ms").cast("double")
+    per_key = fact.groupBy("endpoint_key").agg(
+        F.count(F.lit(1)).alias("n_requests"), *[F.percentile(latency, p / 100).alias(f"latency_p{p}") for p in (50, 95, 99)])
+    return per_key.join(endpoints, "endpoint_key").select(
+        "api_version", "endpoint_path", "is_deprecated", "n_requests", "latency_p50", "latency_p95", "latency_p99")

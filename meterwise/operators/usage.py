@@ -7,12 +7,65 @@ traffic costs no more than any other from there on.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.operators.dimensions import valid_tier_users
 
 
+CUBE = ["month", "model_id", "api_version", "billing_tier", "region"]
+
+
+def lowest_of_user(users: DataFrame, *columns: str) -> DataFrame:
+    """One row per user with each column's lowest value in binary order, nulls aside."""
+    return (users.groupBy("user_id").agg(*[F.min(c).alias(c) for c in columns])
+            .select(F.md5("user_id").alias("user_key"), *columns))
+
+
+def cost_by_tier_star(fact: DataFrame, users: DataFrame) -> DataFrame:
+    """Active users, requests and cost per month and billing tier as stored, unknown tiers included."""
+    months = fact.groupBy("user_key", F.trunc("request_timestamp", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("cost_usd").alias("cost"))
+    return months.join(lowest_of_user(users, "billing_tier"), "user_key").groupBy("month", "billing_tier").agg(
+        F.count(F.lit(1)).alias("active_users"), F.sum("n").alias("n_requests"), F.sum("cost").cast("decimal(22,6)").alias("total_cost_usd"))
+
+
+def subsets(columns: list[str]) -> list[list[str]]:
+    return [list(some) for size in range(len(columns) + 1) for some in combinations(columns, size)]
+
+
+def usage_cube(fact: DataFrame, models: DataFrame, endpoints: DataFrame, users: DataFrame) -> DataFrame:
+    """Requests, users, tokens, cost and failures for every subset of month, model, API version, tier and region.
+
+    A user has one tier and one region, so users are never counted as distinct
+    values: the subsets of the first three dimensions give one row per user,
+    and those of the last two count such rows.
+    """
+    sums = {"n_requests": F.sum("n_requests"), "tokens_total": F.sum("tokens_total"), "total_cost_usd": F.sum("total_cost_usd"),
+            "n_failed": F.sum("n_failed")}
+    totals = [total.alias(name) for name, total in sums.items()]
+
+    def levels(columns: list[str]) -> list:
+        return [(F.grouping(c) == 0).alias(f"by_{c}") for c in columns]
+
+    of_request, of_user = CUBE[:3], CUBE[3:]
+    reduced = fact.groupBy("user_key", F.trunc("request_timestamp", "month").alias("month"), "model_key", "endpoint_key").agg(
+        F.count(F.lit(1)).alias("n_requests"), F.sum("tokens_total").alias("tokens_total"), F.sum("cost_usd").alias("total_cost_usd"),
+        F.count_if(F.col("http_status") != 200).alias("n_failed"))
+    named = reduced.join(models.select("model_key", "model_id"), "model_key").join(endpoints.select("endpoint_key", "api_version"), "endpoint_key")
+    per_user = named.groupingSets([[*some, "user_key"] for some in subsets(of_request)], *of_request, "user_key").agg(
+        *totals, *levels(of_request))
+    known = [*of_request, *[f"by_{c}" for c in of_request]]
+    cube = (per_user.join(lowest_of_user(users, *of_user), "user_key")
+            .groupingSets([[*known, *some] for some in subsets(of_user)], *known, *of_user)
+            .agg(F.count(F.lit(1)).alias("active_users"), *totals, *levels(of_user)))
+    level = F.concat_ws(",", *[F.when(F.col(f"by_{c}"), F.lit(c)) for c in CUBE])
+    return cube.select(level.alias("level"), *CUBE, "n_requests", "active_users", "tokens_total",
+                       F.col("total_cost_usd").cast("decimal(22,6)").alias("total_cost_usd"), "n_failed")
+
+
 def weekly_retention(fact: DataFrame) -> DataFrame:
     """Active users of every weekly cohort, by whole weeks since the week of their first request."""
     week = F.date_trunc("week", "request_timestamp").cast("date")

@@ -137,14 +137,14 @@ def dim_users_sf(spark: SparkSession, base_dir: str) -> DataFrame:
     return dims.dim_users_sf(RawTables(spark, base_dir).users)
 
 
-def price_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All catalog models as the six warehouse columns; fails on a repeated id."""
-    return cat.price_catalog(cat.read_catalog(spark, table_path(base_dir, "model_catalog")))
+def price_catalog(spark: SparkSession, base_dir: str, catalog_file: str | None = None) -> DataFrame:
+    """All catalog models as the six warehouse columns; fails on a repeated id.  ``catalog_file`` may be a CSV file."""
+    return cat.price_catalog(cat.read_catalog(spark, catalog_file or table_path(base_dir, "model_catalog")))
 
 
-def active_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Active models for forecasting; fails on a bad catalog."""
-    return cat.active_catalog(cat.read_catalog(spark, table_path(base_dir, "model_catalog")))
+def active_catalog(spark: SparkSession, base_dir: str, catalog_file: str | None = None) -> DataFrame:
+    """Active models for forecasting; fails on a bad catalog.  ``catalog_file`` may be a CSV file."""
+    return cat.active_catalog(cat.read_catalog(spark, catalog_file or table_path(base_dir, "model_catalog")))
 
 
 def calendar(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from meterwise.operators import calibration as cal
 from meterwise.operators import forecasting as fc
 from meterwise.plans.marts import StarMart
 from meterwise.plans.reports import STAR_FACT_SQL
-from meterwise.sources.catalog import active_catalog
+from meterwise.session import ensure_checkpoint_dir
+from meterwise.sources.catalog import active_catalog, read_catalog
 from meterwise.sources.tables import RawTables
 
 MODEL_MIX_PERCENT_SQL = STAR_FACT_SQL + """
@@ -147,8 +149,46 @@ def calibrate_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scenario_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The four presets plus the observed scenario (default preset when none)."""
-    return fc.scenario_table(spark, calibrate_baseline(spark, base_dir))
+    """The four presets plus the observed scenario; the default preset without traffic or without a warehouse."""
+    try:
+        baseline = calibrate_baseline(spark, base_dir)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        baseline = fc.preset_scenarios(spark).limit(0)
+    return fc.scenario_table(spark, baseline)
+
+
+def standalone_forecast(spark: SparkSession, catalog_file: str) -> DataFrame:
+    """Twelve months of the presets and a default scenario from a price catalog alone, where no warehouse exists."""
+    catalog = read_catalog(spark, catalog_file)
+    active_catalog(catalog)
+    presets = fc.preset_scenarios(spark)
+    custom = presets.where(F.col("scenario_name") == fc.DEFAULT_PRESET).withColumn("scenario_name", F.lit("Custom"))
+    return fc.forecast(presets.unionByName(custom), catalog, key=["scenario_name"])
+
+
+def forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The last month's requests and cost beside the first projected month of the observed scenario."""
+    ensure_checkpoint_dir(spark)
+    star = StarMart.from_folder(spark, base_dir)
+    partials = cal.traffic_partials(star.fact).checkpoint()
+    month = F.to_date(F.expr("date_key div 100 * 100 + 1").cast("string"), "yyyyMMdd")
+    observed = (partials.groupBy(month.alias("month")).agg(F.sum("_n").alias("n"), F.sum("_cost").cast("decimal(22,6)").alias("cost"))
+                .agg(F.max(F.struct("month", "n", "cost")).alias("last")).select(
+                    F.lit("OBSERVED").alias("scenario_name"), "last.month", F.col("last.n").alias("observed_requests"),
+                    F.col("last.cost").alias("observed_cost_usd")))
+    scenario = fc.observed_scenario(cal.calibrate_partials(partials, star.dim_models)).withColumn("infra_overhead", F.lit(0.0))
+    projected = fc.forecast(scenario, star.raw.model_catalog, key=["scenario_name"]).where("month = 1").select(
+        "scenario_name", F.col("monthly_requests").alias("projected_requests"), F.col("cost_usd").alias("projected_model_cost_usd"))
+
+    def deviation(actual: str, expected: str) -> F.Column:
+        return (F.try_divide(F.col(actual).cast("double"), F.col(expected).cast("double")) - 1) * 100
+
+    return observed.join(projected, "scenario_name").select(
+        "month", "observed_requests", "projected_requests", deviation("observed_requests", "projected_requests").alias("requests_deviation_pct"),
+        "observed_cost_usd", "projected_model_cost_usd", (F.col("projected_model_cost_usd") + fc.OBSERVED_OVERHEAD).alias("projected_cost_usd"),
+        deviation("observed_cost_usd", "projected_model_cost_usd").alias("cost_deviation_pct"))
 
 
 def validate_scenarios(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwise.operators import demand, usage
+from meterwise.operators import demand, metrics, usage
 from meterwise.plans.marts import SnowflakeMart, StarMart
 from meterwise.plans.reports import SNOWFLAKE_FACT_SQL, STAR_FACT_SQL
 from meterwise.session import ensure_checkpoint_dir
@@ -34,7 +34,7 @@ TIER_OF_USER_SQL = """
 
 RATE_LIMIT_HEADROOM_SQL = SNOWFLAKE_FACT_SQL + TIER_OF_USER_SQL + """
 , minutes AS (
-  SELECT user_id, date_trunc('minute', request_timestamp) AS minute, count(*) AS n, count_if(http_status = 429) AS throttled
+  SELECT user_id, date_trunc('minute', request_timestamp) AS minute, count(*) AS n, count(*) FILTER (http_status = 429) AS throttled
   FROM fact_sf GROUP BY ALL
 ), ranked AS (
   SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, minute) AS place,
@@ -75,6 +75,51 @@ SELECT model_id, target_model_id, n_requests, CAST(round(own, 6) AS DECIMAL(22,6
 FROM costs
 """
 
+COST_BY_TIER_STAR_SQL = STAR_FACT_SQL + """
+SELECT CAST(date_trunc('month', request_timestamp) AS DATE) AS month, billing_tier, count(DISTINCT user_id) AS active_users,
+       count(*) AS n_requests, CAST(sum(cost_usd) AS DECIMAL(22,6)) AS total_cost_usd
+FROM fact JOIN (SELECT user_id, min(billing_tier) AS billing_tier FROM users GROUP BY user_id) USING (user_id) GROUP BY ALL
+"""
+
+ENDPOINT_LATENCY_BY_VERSION_SQL = STAR_FACT_SQL + """
+SELECT api_version, endpoint_path, is_deprecated, count(*) AS n_requests, quantile_cont(latency_ms::DOUBLE, 0.5) AS latency_p50,
+       quantile_cont(latency_ms::DOUBLE, 0.95) AS latency_p95, quantile_cont(latency_ms::DOUBLE, 0.99) AS latency_p99
+FROM fact JOIN endpoints USING (endpoint_path) GROUP BY ALL
+"""
+
+USAGE_CUBE_SQL = STAR_FACT_SQL + """
+, named AS (
+  SELECT *, CAST(date_trunc('month', request_timestamp) AS DATE) AS month
+  FROM fact JOIN endpoints USING (endpoint_path)
+  JOIN (SELECT user_id, min(billing_tier) AS billing_tier, min(region) AS region FROM users GROUP BY user_id) USING (user_id)
+)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN grouping(model_id) = 0 THEN 'model_id' END,
+                 CASE WHEN grouping(api_version) = 0 THEN 'api_version' END,
+                 CASE WHEN grouping(billing_tier) = 0 THEN 'billing_tier' END, CASE WHEN grouping(region) = 0 THEN 'region' END) AS level,
+       month, model_id, api_version, billing_tier, region, count(*) AS n_requests, count(DISTINCT user_id) AS active_users,
+       CAST(sum(tokens_total) AS BIGINT) AS tokens_total, CAST(sum(cost_usd) AS DECIMAL(22,6)) AS total_cost_usd,
+       count(*) FILTER (http_status <> 200) AS n_failed
+FROM named GROUP BY CUBE (month, model_id, api_version, billing_tier, region)
+"""
+
+
+def cost_by_tier_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly users, requests and cost per billing tier on the star mart, beside ``monthly_cost_by_tier``."""
+    star = StarMart.from_folder(spark, base_dir)
+    return usage.cost_by_tier_star(star.fact, star.raw.users)
+
+
+def endpoint_latency_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latency percentiles of every endpoint, the service-level view of deprecated paths."""
+    star = StarMart.from_folder(spark, base_dir)
+    return metrics.endpoint_latency_by_version(star.fact, star.dim_endpoints)
+
+
+def usage_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dashboard's table: usage by month, model, API version, tier and region, with all subtotals."""
+    star = StarMart.from_folder(spark, base_dir)
+    return usage.usage_cube(star.fact, star.dim_models, star.dim_endpoints, star.raw.users)
+
 
 def weekly_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each weekly cohort of new users that sends requests in later weeks."""

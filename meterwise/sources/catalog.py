@@ -22,9 +22,9 @@ class CatalogError(ValueError):
     """The catalog cannot be used as a price list."""
 
 
-def read_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a catalog file as it is (CSV by header name, prices as exact decimals)."""
-    if fmt == "csv":
+def read_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """Read a catalog file as it is: Parquet, or ``*.csv`` by header name with prices as exact decimals."""
+    if path.endswith(".csv"):
         raw = spark.read.option("header", True).option("escape", '"').csv(path)
         casts = {f.name: f.dataType for f in schemas.MODEL_CATALOG.fields}
         return raw.select([F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in raw.columns])

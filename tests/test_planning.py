@@ -136,3 +136,49 @@ def test_scenarios_of_tiers_companies_and_users(spark, scratch_dir):
     assert baseline.model_mix == [("big", 88), ("small", 12)]
     no_traffic = write_warehouse(spark, f"{scratch_dir}/none", [], users)
     assert planning.calibrate_baseline(spark, no_traffic).count() == 0
+
+
+CATALOG_CSV = """display_label,is_active,model_id,cost_per_output_token,cost_per_input_token,model_family
+XL,true,orca-xl-4,0.0000000002,0.0000000001,f
+M, Yes,orca-m-4,0.0000000002,0.0000000001,f
+S,1,orca-s-4,0.0000000002,0.0000000001,f
+"""
+
+
+def test_forecast_from_a_catalog_file_alone(spark, scratch_dir):
+    from pyspark.errors import AnalysisException
+
+    from meterwise.plans import lookups
+    from meterwise.sources.catalog import CatalogError
+    files = {"good": CATALOG_CSV, "twice": CATALOG_CSV + "S,1,orca-s-4,1,1,f\n", "idle": CATALOG_CSV.replace("S,1,", "S,0,"),
+             "short": CATALOG_CSV.replace("display_label", "label")}
+    for name, text in files.items():
+        with open(f"{scratch_dir}/{name}.csv", "w", encoding="utf-8") as file:
+            file.write(text)
+    rows = {(r.scenario_name, r.month): r for r in planning.standalone_forecast(spark, f"{scratch_dir}/good.csv").collect()}
+    assert len(rows) == 60 and {name for name, _ in rows} == {"STARTUP", "MID-MARKET", "ENTERPRISE", "HYPERSCALE", "Custom"}
+    assert tuple(rows["Custom", 5])[1:] == tuple(rows["MID-MARKET", 5])[1:]
+    startup = rows["STARTUP", 1]  # 500 users, 5 requests a day, 200 + 150 tokens
+    assert (startup.monthly_requests, startup.revenue_usd) == (75_000, 14_500)
+    assert startup.cost_usd == pytest.approx(2000 + 75_000 * (200 * 1e-10 + 150 * 2e-10))
+    assert planning.standalone_forecast(spark, f"{scratch_dir}/idle.csv").count() == 0  # every preset uses the retired model
+    for name in ("twice", "short"):
+        with pytest.raises(CatalogError):
+            planning.standalone_forecast(spark, f"{scratch_dir}/{name}.csv")
+    with pytest.raises(AnalysisException):
+        planning.standalone_forecast(spark, f"{scratch_dir}/none.csv")
+    assert lookups.active_catalog(spark, scratch_dir, f"{scratch_dir}/good.csv").count() == 3
+    observed = planning.scenario_table(spark, f"{scratch_dir}/no_warehouse").where("scenario_name = 'OBSERVED'").first()
+    assert (observed.mau, observed.avg_input_tokens) == (5000, 500)
+
+
+def test_last_month_beside_its_projection(spark, scratch_dir):
+    from tests.warehouse import request, user, write_warehouse
+    requests = [request(i, "a", f"2025-{9 + i // 40:02}-{1 + i % 20:02} 10:00", tokens=(1000, 500)) for i in range(60)]
+    base = write_warehouse(spark, f"{scratch_dir}/raw", requests, [user("a")])
+    row = planning.forecast_vs_actual(spark, base).first()  # 40 requests in September, 20 in October, on 40 days
+    assert (row.month.month, row.observed_requests, row.projected_requests) == (10, 20, 60)
+    assert row.requests_deviation_pct == pytest.approx(-200 / 3) and float(row.observed_cost_usd) == pytest.approx(0.5)
+    assert row.projected_model_cost_usd == pytest.approx(1.5) and row.projected_cost_usd == pytest.approx(8001.5)
+    assert row.cost_deviation_pct == pytest.approx(-200 / 3)
+    assert planning.forecast_vs_actual(spark, write_warehouse(spark, f"{scratch_dir}/none", [], [user("a")])).count() == 0

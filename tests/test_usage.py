@@ -17,6 +17,9 @@ CASES = [
     (usage.rate_limit_headroom, usage.RATE_LIMIT_HEADROOM_SQL),
     (usage.company_margin_by_month, usage.COMPANY_MARGIN_BY_MONTH_SQL),
     (usage.model_switch_costs, usage.MODEL_SWITCH_COSTS_SQL),
+    (usage.cost_by_tier_star, usage.COST_BY_TIER_STAR_SQL),
+    (usage.endpoint_latency_by_version, usage.ENDPOINT_LATENCY_BY_VERSION_SQL),
+    (usage.usage_cube, usage.USAGE_CUBE_SQL),
 ]
 
 
