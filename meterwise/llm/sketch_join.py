@@ -23,7 +23,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.llm.components import connected_components
@@ -121,6 +121,11 @@ def joined_blocks(size: int) -> int:
     return size // 3 + 1 + size // 20
 
 
+def agreeing_blocks(size: Column) -> Column:
+    """On how many of its joined blocks a set agrees with every similar one that is not greater."""
+    return F.floor(3 * size / 80) + 1
+
+
 def tally_places(keys: np.ndarray) -> np.ndarray:
     return (keys >> np.uint64(64 - TALLY_BITS)).view(np.int64)
 
@@ -291,11 +296,14 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
                   .where("mark != leader AND mark != before").select("key", "mark", "leader"), "shared_blocks")
     shared = stars.select("key", "mark").unionByName(stars.select("key", F.col("leader").alias("mark")).distinct())
 
-    # Sets that agree on too few blocks with all others together have no similar one.
-    needed = F.floor(3 * F.col("size") / 80) + 1
+    # Sets that agree on too few blocks with all others together have no similar one, and none is similar to one of quite another size.
     candidates = saved(shared.groupBy("mark", F.col("key").bitwiseAND(BAND_BITS - 1).alias("band")).count()
                        .groupBy("mark").agg(F.max("count").alias("agreeing")).join(classes, "mark")
-                       .where(F.col("agreeing") >= needed).select("mark", "doc_id", needed.alias("needed")), "candidate_texts")
+                       .where(F.col("agreeing") >= agreeing_blocks(F.col("size"))).select("mark", "doc_id", "size"), "candidate_texts")
+
+    def may_be_similar(agreeing: Column, one: Column, other: Column) -> Column:
+        return (agreeing >= agreeing_blocks(F.greatest(one, other))) & (100 * F.least(one, other) >= percent * F.greatest(one, other))
+
     texts = docs.select("doc_id", "text").join(candidates.select(F.col("doc_id").alias("first_id")).distinct(),
                                                F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     sets = saved(_per_text(texts, "mark long, shingles binary", lambda doc_id, shingles, mark: {
@@ -303,14 +311,16 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
         .groupBy("mark").agg(F.first("shingles").alias("shingles")), "candidate_sets")
 
     # First each set meets the leader it agrees with most, which joins up large groups at once.
-    closest = (stars.groupBy("mark", "leader").count().groupBy(F.col("mark").alias("a"))
-               .agg(F.max_by("leader", "count").alias("b")))
+    size_of = candidates.select(F.col("mark").alias("leader"), F.col("size").alias("leader_size"))
+    closest = (stars.groupBy("mark", "leader").count().join(candidates, "mark").join(size_of, "leader")
+               .where(may_be_similar(F.col("count"), F.col("size"), F.col("leader_size")))
+               .groupBy(F.col("mark").alias("a")).agg(F.max_by("leader", "count").alias("b")))
     links = saved(similar_pairs(closest, sets, percent), "similar_texts")
     grouped = connected_components(links)
 
     # Then all sets that share blocks and are not in one group yet: in families where many share one, pair by pair elsewhere.
     placed = saved(shared.join(candidates, "mark").join(grouped, F.col("mark") == F.col("node"), "left")
-                   .select("key", "mark", "needed", F.coalesce("component", "mark").alias("group")), "placed_blocks")
+                   .select("key", "mark", "size", F.coalesce("component", "mark").alias("group")), "placed_blocks")
     split = (placed.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("members"),
                                        F.min("mark").alias("first")).where("least != most"))
     crowded = placed.join(split.where(F.col("members") > FEW), "key").select(F.col("mark").alias("a"), F.col("first").alias("b"))
@@ -321,8 +331,8 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     one, other = open_blocks.alias("one"), open_blocks.alias("other")
     further = (one.join(other, F.expr("one.key = other.key AND one.group < other.group"))
                .groupBy(F.col("one.mark").alias("a"), F.col("other.mark").alias("b"))
-               .agg(F.count("*").alias("agreeing"), F.greatest(F.first("one.needed"), F.first("other.needed")).alias("needed"))
-               .where("agreeing >= needed").select("a", "b"))
+               .agg(F.count("*").alias("agreeing"), F.first("one.size").alias("size"), F.first("other.size").alias("other_size"))
+               .where(may_be_similar(F.col("agreeing"), F.col("size"), F.col("other_size"))).select("a", "b"))
     grouped = connected_components(links.unionByName(similar_pairs(further, sets, percent)))
 
     named = classes.join(grouped, F.col("mark") == F.col("node"), "left").select(
