@@ -13,6 +13,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.llm.tables import saved
+
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 WINDOW = 5
@@ -105,8 +107,9 @@ def judge(counted: DataFrame, most: float = 0.75, host: str = "source") -> DataF
     fails no host rule at a shrunken rate above ``most``.  Documents without
     a host only face their own rules.  ``counted`` is read twice: pass a saved table.
     """
-    rejected = (host_failure_rates(counted, host=host).where(F.col("rate") > most)
-                .select(F.col("host").alias("_host")).distinct().withColumn("_rejected", F.lit(True)))
+    # Written first, so that Spark knows how few there are and sends them to the documents instead of shuffling those by host.
+    rejected = saved(host_failure_rates(counted, host=host).where(F.col("rate") > most)
+                     .select(F.col("host").alias("_host")).distinct(), "rejected_hosts").withColumn("_rejected", F.lit(True))
     base_failed = F.expr(" OR ".join(f"({rule})" for rule in DOCUMENT_RULES.values()))
     return (counted.drop("base_failed", "kept").join(rejected, F.col(host) == F.col("_host"), "left")
             .withColumn("base_failed", base_failed)

@@ -81,6 +81,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow"
     fits = found.join(sent(index), "token")
     best = (fits.where(F.regexp_like("place", F.col("regex"))).groupBy("place")
             .agg(F.max_by(F.struct("rule", "rule_verdict"), F.struct(F.length("rule"), "listed")).alias("best")))
-    return (judged.withColumn("place", place).join(best, "place", "left")
-            .withColumns({"rule": F.col("best.rule"), "verdict": F.coalesce("best.rule_verdict", F.lit(otherwise))})
-            .drop("place", "best"))
+    own = judged.columns
+    joined = judged.select(F.struct("*").alias("page"), place.alias("place")).join(best, "place", "left")
+    return joined.select(*[F.col("page")[name].alias(name) for name in own], F.col("best.rule").alias("rule"),
+                         F.coalesce("best.rule_verdict", F.lit(otherwise)).alias("verdict"))

@@ -80,8 +80,9 @@ def test_token_shards_give_every_row_of_a_wanted_id(spark):
 def test_url_rules_take_the_longest_match(spark):
     rules = [url_filter.Rule("allow", "com/"), url_filter.Rule("block", "example.com/en/")]
     urls = ["http://a.EXAMPLE.com/en/x", "http://example.com/de", "http://notexample.com/en/", None, "no scheme"]
-    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    pages = spark.createDataFrame([(i, url, "own", "own") for i, url in enumerate(urls)], "page_id long, url string, best string, place string")
     rows = {r.page_id: r for r in url_filter.judge_urls(pages, rules).collect()}
+    assert all((r.best, r.place) == ("own", "own") for r in rows.values())
     assert [rows[i].rule for i in range(5)] == ["example.com/en/", "com/", "com/", None, None]
     assert [rows[i].verdict for i in range(3)] == ["block", "allow", "allow"]
     assert (rows[3].host, rows[4].path) == ("", "")
