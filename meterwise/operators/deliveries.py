@@ -50,10 +50,10 @@ def heavy_hitter_users(current: DataFrame, min_share: float = 0.01) -> DataFrame
     """Users sending at least ``min_share`` of current requests, with their share.
 
     Counts per user are combined inside each task before the shuffle, so the
-    shuffle carries at most one row per user and task; the total is a scalar
-    subquery.  Shares are exact, well inside the allowed estimate error.
+    shuffle carries at most one row per user and task.  The counts are kept in
+    the checkpoint folder, so the requests are read once.  Shares are exact.
     """
-    total = current.select(F.count(F.lit(1))).scalar()
-    per_user = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+    per_user = current.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    total = per_user.select(F.sum("_n")).scalar()
     share = F.col("_n") / total
     return per_user.filter(share >= F.lit(min_share)).select("user_id", share.alias("share_estimate"))

@@ -21,8 +21,9 @@ def _sum_cost(col: str = "cost_usd") -> F.Column:
     return F.sum(col).cast(COST_SUM_TYPE)
 
 
-def _total_rows(df: DataFrame) -> F.Column:
-    return df.select(F.count(F.lit(1))).scalar()
+def _share_of_all(count: str) -> F.Column:
+    """A count's share of the sum over all rows; for grouped results of a few rows."""
+    return F.col(count) / F.sum(count).over(Window.partitionBy())
 
 
 def cost_by_model(fact: DataFrame, models: DataFrame) -> DataFrame:
@@ -102,9 +103,8 @@ def distribution_profile(fact: DataFrame) -> DataFrame:
 
 def status_shares(fact: DataFrame) -> DataFrame:
     """Share of requests per HTTP status (null status is its own group)."""
-    total = _total_rows(fact)
     return (fact.groupBy("http_status").agg(F.count(F.lit(1)).alias("n_requests"))
-            .select("http_status", "n_requests", (F.col("n_requests") / total).alias("share")))
+            .select("http_status", "n_requests", _share_of_all("n_requests").alias("share")))
 
 
 def daily_cost_by_model(fact: DataFrame, models: DataFrame) -> DataFrame:
@@ -122,11 +122,12 @@ def top_users_by_cost(fact: DataFrame, users: DataFrame, k: int = 100) -> DataFr
     """The k users with the largest billed cost, ranked, with their share of all cost.
 
     The ranking is a top-k (each task keeps its own k best before the merge);
-    the share divides by the total over all users, a scalar subquery.
+    the share divides by the total over all users.  The totals per user are
+    kept in the checkpoint folder, so the fact is read once.
     """
     per_user = (fact.groupBy("user_key")
                 .agg(F.sum("cost_usd").alias("total_cost_usd"), F.count(F.lit(1)).alias("n_requests"))
-                .filter(F.col("total_cost_usd").isNotNull()))
+                .filter(F.col("total_cost_usd").isNotNull()).checkpoint())
     named = per_user.join(users.select("user_key", "user_id", "company_name", "billing_tier"), "user_key")
     total = per_user.select(F.sum("total_cost_usd")).scalar()
     top = named.orderBy(F.col("total_cost_usd").desc(), F.col("user_id").asc()).limit(k)
@@ -239,11 +240,10 @@ def hourly_traffic_profile(fact: DataFrame, calendar_days: DataFrame) -> DataFra
         (F.weekday("request_timestamp") >= 5).alias("is_weekend"),
         F.hour("request_timestamp").alias("hour")).agg(F.count(F.lit(1)).alias("n_requests"))
     days = calendar_days.groupBy("is_weekend").agg(F.count(F.lit(1)).alias("_days"))
-    total = _total_rows(fact)
     return (per_hour.join(days, "is_weekend", "left")
             .select("is_weekend", F.col("hour").cast("int").alias("hour"), "n_requests",
                     (F.col("n_requests") / F.col("_days")).alias("requests_per_day"),
-                    (F.col("n_requests") / total).alias("share")))
+                    _share_of_all("n_requests").alias("share")))
 
 
 def status_shares_by_endpoint(fact: DataFrame, endpoints: DataFrame) -> DataFrame:

@@ -69,18 +69,20 @@ def check_accepted_values(columns: list[tuple[str, DataFrame, str, list]]) -> Da
 
 def check_relationships(current: DataFrame, users: DataFrame, catalog: DataFrame,
                         endpoints: DataFrame, calendar_days: DataFrame) -> DataFrame:
-    """(request, relationship) pairs whose parent row is missing; null keys ignored."""
-    req = current.select("request_id", "user_id", "model_id", "endpoint_path",
-                         date_key("request_timestamp").alias("date_key"))
-    links = [("user", "user_id", users), ("model", "model_id", catalog),
-             ("endpoint", "endpoint_path", endpoints), ("date", "date_key", calendar_days)]
-    frames = []
-    for rel, key, parent in links:
-        orphans = (req.filter(F.col(key).isNotNull())
-                   .join(parent.select(key).filter(F.col(key).isNotNull()), key, "left_anti"))
-        frames.append(orphans.select("request_id", F.lit(rel).alias("relationship"),
-                                     F.col(key).cast("string").alias("orphan_value")))
-    return _union(frames)
+    """(request, relationship) pairs whose parent row is missing; null keys ignored.
+
+    The requests are read once: each is marked with the parents it has.
+    """
+    marked = current.select("request_id", "user_id", "model_id", "endpoint_path", date_key("request_timestamp").alias("date_key"))
+    links = [("model", "model_id", catalog), ("endpoint", "endpoint_path", endpoints), ("date", "date_key", calendar_days),
+             ("user", "user_id", users)]
+    for relationship, key, parent in links:
+        marked = marked.join(parent.select(key).distinct().withColumn(f"has_{relationship}", F.lit(True)), key, "left")
+    missing = F.array(*[
+        F.when(F.col(key).isNotNull() & F.col(f"has_{relationship}").isNull(),
+               F.struct(F.lit(relationship).alias("relationship"), F.col(key).cast("string").alias("orphan_value")))
+        for relationship, key, _ in links])
+    return marked.select("request_id", F.inline(F.filter(missing, lambda m: m.isNotNull())))
 
 
 def check_contract(spark: SparkSession, schema: T.StructType, contract: T.StructType) -> DataFrame:
