@@ -9,10 +9,14 @@ per-partition offsets.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterwise import schemas
 from meterwise.functions import random as rnd
+from meterwise.functions.money import line_cost, round_money
 from meterwise.functions.seasonality import seasonality_weight
 
 # Billing-tier labels and their shares of users.
@@ -27,6 +31,13 @@ LATENCY_LOG_MEAN, LATENCY_LOG_SD, LATENCY_RANGE = 6.5, 0.8, (50.0, 30000.0)
 INPUT_SCALE, INPUT_SHAPE, INPUT_RANGE = 50.0, 1.5, (10, 100000)
 OUTPUT_RATIO, OUTPUT_LOG_MEAN, OUTPUT_LOG_SD, OUTPUT_RANGE = 0.6, 4.0, 0.8, (1, 50000)
 
+# Shares of the HTTP statuses and of flagged requests in synthetic traffic.
+STATUS_SHARES = [("200", 0.94), ("429", 0.03), ("500", 0.02), ("401", 0.01)]
+SAFETY_SHARE = 0.008
+
+# Steps of equal weight that synthetic times are drawn from, at most.
+TIME_STEPS = 4096
+
 _POS_BITS = 33
 
 # Steps that a range of values is counted in, and rows that may be sorted in one place.
@@ -161,15 +172,68 @@ def weighted_sample_without_replacement(population: DataFrame, k: int, seed: int
     return smallest_rows(drawn, k, "_draw", key).select(key, weight)
 
 
-def seeded_columns(requests: DataFrame, seed: int, key: str = "request_id") -> DataFrame:
-    """Synthetic latency and token columns with the traffic model's distributions."""
+def with_seeded_columns(rows: DataFrame, seed: int, key: str) -> DataFrame:
+    """Add latency and token columns with the traffic model's distributions, drawn by ``key``."""
     lat = rnd.lognormal(seed, "latency", LATENCY_LOG_MEAN, LATENCY_LOG_SD, key)
     lat = F.bround(F.least(F.greatest(lat, F.lit(LATENCY_RANGE[0])), F.lit(LATENCY_RANGE[1])), 1)
     tin = F.bround(rnd.pareto_scaled(seed, "tokens_input", INPUT_SCALE, INPUT_SHAPE, key))
     tin = F.least(F.greatest(tin, F.lit(INPUT_RANGE[0])), F.lit(INPUT_RANGE[1])).cast("int")
-    base = requests.select(key).distinct().select(key, lat.cast("decimal(10,1)").alias("latency_ms"),
-                                                    tin.alias("tokens_input"))
     tout = F.bround(F.lit(OUTPUT_RATIO) * F.col("tokens_input")
                     + rnd.lognormal(seed, "tokens_output", OUTPUT_LOG_MEAN, OUTPUT_LOG_SD, key))
     tout = F.least(F.greatest(tout, F.lit(OUTPUT_RANGE[0])), F.lit(OUTPUT_RANGE[1])).cast("int")
-    return base.select(key, "latency_ms", "tokens_input", tout.alias("tokens_output"))
+    return (rows.withColumns({"latency_ms": lat.cast("decimal(10,1)"), "tokens_input": tin})
+            .withColumn("tokens_output", tout))
+
+
+def seeded_columns(requests: DataFrame, seed: int, key: str = "request_id") -> DataFrame:
+    """Synthetic latency and token columns for every distinct key."""
+    return with_seeded_columns(requests.select(key).distinct(), seed, key)
+
+
+def seasonal_time(spark: SparkSession, first: datetime.date, last: datetime.date, u: F.Column) -> F.Column:
+    """The time from ``first`` up to ``last`` below which a share ``u`` of the seasonality weight lies.
+
+    The days are cut into steps of equal weight, about 48 a day up to a fixed
+    number; their edges, in minutes, are read on the driver.
+    """
+    minutes = (last - first).days * 1440
+    steps = min(TIME_STEPS, minutes // 30)
+    start = F.lit(datetime.datetime.combine(first, datetime.time())).cast("timestamp_ntz")
+    weighted = spark.range(minutes).select("id", seasonality_weight(start + F.make_dt_interval(mins=F.col("id"))).alias("weight"))
+    until = F.sum("weight").over(Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1))
+    total = F.sum("weight").over(Window.partitionBy())
+    step = F.floor(F.coalesce(until, F.lit(0.0)) / total * steps)
+    found = weighted.select("id", step.alias("step")).groupBy("step").agg(F.min("id").alias("edge")).orderBy("step").collect()
+    edges = [row.edge for row in found]
+    table = F.split(F.lit(",".join(map(str, [*edges[:steps], minutes]))), ",").cast("array<bigint>")
+    place = u * steps
+    low, high = table[F.floor(place).cast("int")], table[F.floor(place).cast("int") + 1]
+    seconds = (low + (place - F.floor(place)) * (high - low)) * 60
+    return start + F.make_dt_interval(secs=F.floor(seconds * 1000) / F.lit(1000))
+
+
+def generate_traffic(n: int, candidates: DataFrame, catalog: DataFrame, endpoints: DataFrame,
+                     first: datetime.date, last: datetime.date, seed: int) -> DataFrame:
+    """``n`` synthetic requests with the users, times, sizes, prices and failures of the traffic model.
+
+    Users come from ``candidates`` as in ``weighted_sample_with_replacement``;
+    the other columns are drawn by request, so a seed gives the same log however it is laid out.
+    """
+    spark = catalog.sparkSession
+    sent = weighted_sample_with_replacement(spark, n, candidates, seed)
+    timed = sent.withColumn("request_timestamp", seasonal_time(spark, first, last, rnd.uniform(seed, "time", "sample_id")))
+    numbered = global_row_number(timed, [F.col("request_timestamp").asc(), F.col("sample_id").asc()])
+    # The catalog and the endpoints are short lists kept by hand.
+    models = [(r.model_id, r.traffic_weight) for r in catalog.orderBy("model_id").collect() if r.traffic_weight > 0]
+    paths = [(r.endpoint_path, 1.0) for r in endpoints.orderBy("endpoint_path").collect()]
+    drawn = with_seeded_columns(numbered.select(
+        F.format_string("req_%07d", "seq").alias("request_id"), "user_id", "request_timestamp",
+        weighted_label(rnd.uniform(seed, "model", "seq"), models).alias("model_id"),
+        weighted_label(rnd.uniform(seed, "endpoint", "seq"), paths).alias("endpoint_path"),
+        weighted_label(rnd.uniform(seed, "status", "seq"), STATUS_SHARES).cast("smallint").alias("http_status"),
+        (rnd.uniform(seed, "safety", "seq") < SAFETY_SHARE).alias("safety_flag")), seed, "request_id")
+    prices = catalog.select("model_id", "cost_per_input_token", "cost_per_output_token")
+    cost = line_cost(F.col("tokens_input"), F.col("tokens_output"), F.col("cost_per_input_token"), F.col("cost_per_output_token"))
+    return (drawn.join(prices, "model_id")
+            .withColumns({"tokens_total": F.col("tokens_input") + F.col("tokens_output"), "cost_usd": round_money(cost)})
+            .select(*[f.name for f in schemas.REQUEST_CONTRACT.fields]))

@@ -79,6 +79,38 @@ def weekly_retention(fact: DataFrame) -> DataFrame:
                     "active_users", (F.col("active_users") / F.col("cohort_size")).alias("retention")))
 
 
+def user_sessions(fact: DataFrame, users: DataFrame, pause: str = "30 minutes") -> DataFrame:
+    """Each user's sessions: requests that follow one another at most ``pause`` apart, numbered from 1.
+
+    Sessions are first formed within each clock hour and then joined across
+    hours, so the requests of one busy user are spread over many tasks.
+    """
+    def joined(parts: DataFrame, *keys: str) -> DataFrame:
+        return parts.groupBy(*keys, "session_number").agg(
+            F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+            F.sum("n_requests").alias("n_requests"), F.sum("n_failed").alias("n_failed"), F.sum("tokens_total").alias("tokens_total"),
+            F.sum("total_cost_usd").cast("decimal(22,6)").alias("total_cost_usd"),
+            F.max(F.struct("session_end", "ended_in_failure"))["ended_in_failure"].alias("ended_in_failure"))
+
+    def count_up(parts: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("session_start")
+        starts = F.coalesce(F.col("session_start") - F.expr(f"INTERVAL {pause}") > F.lag("session_end").over(in_order), F.lit(True))
+        return parts.withColumn("starts", starts.cast("bigint")).withColumn(
+            "session_number", F.sum("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).drop("starts")
+
+    failed = F.coalesce(F.col("http_status") != 200, F.lit(False))
+    requests = fact.select(
+        "user_key", F.date_trunc("hour", "request_timestamp").alias("hour"), F.col("request_timestamp").alias("session_start"),
+        F.col("request_timestamp").alias("session_end"), F.lit(1).alias("n_requests"), failed.cast("int").alias("n_failed"),
+        "tokens_total", F.col("cost_usd").alias("total_cost_usd"), failed.alias("ended_in_failure"))
+    hourly = joined(count_up(requests, "user_key", "hour"), "user_key", "hour").drop("session_number")
+    whole = joined(count_up(hourly, "user_key"), "user_key")
+    names = users.select("user_id").distinct().withColumn("user_key", F.md5("user_id"))
+    return whole.join(names, "user_key").select(
+        "user_id", "session_number", "session_start", "session_end", "n_requests", "n_failed", "tokens_total", "total_cost_usd",
+        "ended_in_failure")
+
+
 def tier_of_user(users: DataFrame, tiers: DataFrame) -> DataFrame:
     """Each user's highest-priced valid tier and lowest company name, from rows with a valid tier."""
     return (valid_tier_users(users).join(tiers, F.col("billing_tier") == F.col("tier_name")).groupBy("user_id")

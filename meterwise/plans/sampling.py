@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from meterwise.operators import sampling as smp
 from meterwise.operators.dimensions import valid_tier_users
 from meterwise.operators.requests import current_requests
-from meterwise.session import ensure_checkpoint_dir
+from meterwise.session import ensure_checkpoint_dir, run_folder
+from meterwise.sources.csv_io import csv_round_trip
 from meterwise.sources.tables import RawTables
 
 DEFAULT_SEED = 42
@@ -55,16 +56,29 @@ def assign_weighted_category(spark: SparkSession, base_dir: str, seed: int = DEF
     return smp.assign_weighted_category(RawTables(spark, base_dir).users, "user_id", smp.TIER_SHARES, seed)
 
 
+def _senders(users: DataFrame) -> DataFrame:
+    """Users with a valid tier, weighted by the requests that the tier sends."""
+    weights = F.create_map(*[x for t, w in smp.TIER_REQUEST_WEIGHTS for x in (F.lit(t), F.lit(w))])
+    return (valid_tier_users(users).groupBy("user_id").agg(F.max(weights[F.col("billing_tier")]).alias("weight"))
+            .withColumn("weight_class", F.col("weight")))
+
+
 def weighted_sample_with_replacement(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A user per synthetic request, drawn with replacement and weighted by tier."""
     ensure_checkpoint_dir(spark)
     raw = RawTables(spark, base_dir)
-    weights = F.create_map(*[x for t, w in smp.TIER_REQUEST_WEIGHTS for x in (F.lit(t), F.lit(w))])
-    candidates = (valid_tier_users(raw.users)
-                  .groupBy("user_id").agg(F.max(weights[F.col("billing_tier")]).alias("weight"))
-                  .withColumn("weight_class", F.col("weight")))
     n = raw.api_requests.select("request_id").distinct().count()
-    return smp.weighted_sample_with_replacement(spark, n, candidates, seed)
+    return smp.weighted_sample_with_replacement(spark, n, _senders(raw.users), seed)
+
+
+def generate_traffic(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, out_dir: str | None = None) -> DataFrame:
+    """A synthetic request log as large as the observed one, written as headered CSV for load tests and demos."""
+    ensure_checkpoint_dir(spark)
+    raw = RawTables(spark, base_dir)
+    n = raw.api_requests.select("request_id").distinct().count()
+    first, last = raw.calendar_days.agg(F.min("full_date"), F.max("full_date")).first()
+    log = smp.generate_traffic(n, _senders(raw.users), raw.model_catalog, raw.endpoints, first, last, seed)
+    return csv_round_trip(log, out_dir or run_folder(spark, "generated_traffic"))
 
 
 def weighted_sample_without_replacement(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED,

@@ -102,6 +102,26 @@ SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END, CASE WHEN
 FROM named GROUP BY CUBE (month, model_id, api_version, billing_tier, region)
 """
 
+USER_SESSIONS_SQL = STAR_FACT_SQL + """
+, marked AS (
+  SELECT *, coalesce(request_timestamp - lag(request_timestamp) OVER (PARTITION BY user_id ORDER BY request_timestamp)
+                     > INTERVAL 30 MINUTES, true) AS starts FROM fact
+), numbered AS (
+  SELECT *, sum(starts::INT) OVER (PARTITION BY user_id ORDER BY request_timestamp ROWS UNBOUNDED PRECEDING) AS session_number FROM marked
+), ends AS (SELECT *, max(request_timestamp) OVER (PARTITION BY user_id, session_number) AS session_end FROM numbered)
+SELECT user_id, CAST(session_number AS BIGINT) AS session_number, min(request_timestamp) AS session_start, session_end,
+       count(*) AS n_requests, count(*) FILTER (http_status <> 200) AS n_failed, CAST(sum(tokens_total) AS BIGINT) AS tokens_total,
+       CAST(sum(cost_usd) AS DECIMAL(22,6)) AS total_cost_usd,
+       count(*) FILTER (http_status <> 200 AND request_timestamp = session_end) > 0 AS ended_in_failure
+FROM ends GROUP BY user_id, session_number, session_end
+"""
+
+
+def user_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each user's sessions of continuous use, and which of them end in a failure."""
+    star = StarMart.from_folder(spark, base_dir)
+    return usage.user_sessions(star.fact, star.raw.users)
+
 
 def cost_by_tier_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly users, requests and cost per billing tier on the star mart, beside ``monthly_cost_by_tier``."""

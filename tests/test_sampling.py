@@ -95,3 +95,23 @@ def test_seeded_columns_distributions(spark):
     assert float(s.lmin) >= 50 and float(s.lmax) <= 30000 and s.omin >= 1
     again = smp.seeded_columns(reqs.repartition(7), 42)
     assert out.exceptAll(again).count() == 0
+
+
+def test_generated_traffic_follows_the_model(spark, sf001):
+    from meterwise.plans import sampling
+    log = sampling.generate_traffic(spark, sf001)
+    n = spark.read.parquet(f"{sf001}/api_requests.parquet").select("request_id").distinct().count()
+    found = log.selectExpr(
+        "count(*) AS n", "count(DISTINCT request_id) AS ids", "min(request_id) AS first", "min(request_timestamp) AS start",
+        "max(request_timestamp) AS end", "avg(int(hour(request_timestamp) BETWEEN 2 AND 4)) AS night",
+        "avg(int(weekday(request_timestamp) > 4)) AS weekend", "avg(int(http_status = 200)) AS ok",
+        "avg(int(model_id = 'orca-s-4')) AS model", "bool_and(tokens_total = tokens_input + tokens_output) AS totals").first()
+    assert (found.n, found.ids, found.first, found.totals) == (n, n, "req_0000001", True)
+    assert found.start >= datetime.datetime(2025, 9, 1) and found.end < datetime.datetime(2025, 11, 30)
+    assert found.night < 0.05 and 0.12 < found.weekend < 0.25 and abs(found.ok - 0.94) < 0.01
+    weight = spark.read.parquet(f"{sf001}/model_catalog.parquet").where("model_id = 'orca-s-4'").first().traffic_weight
+    assert abs(found.model - weight) < 0.02
+    assert log.select([F.count_if(F.col(c).isNull()).alias(c) for c in log.columns]).first() == tuple([0] * len(log.columns))
+    order = log.orderBy("request_id").select("request_timestamp").collect()
+    assert order == sorted(order)
+    assert sampling.generate_traffic(spark, sf001).exceptAll(log).count() == 0

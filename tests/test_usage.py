@@ -20,6 +20,7 @@ CASES = [
     (usage.cost_by_tier_star, usage.COST_BY_TIER_STAR_SQL),
     (usage.endpoint_latency_by_version, usage.ENDPOINT_LATENCY_BY_VERSION_SQL),
     (usage.usage_cube, usage.USAGE_CUBE_SQL),
+    (usage.user_sessions, usage.USER_SESSIONS_SQL),
 ]
 
 
@@ -94,3 +95,14 @@ def test_forecast_beats_the_flat_mean(spark, folder, sf001, odd_dir):
 def test_forecast_of_short_and_empty_logs(spark, small, scratch_dir):
     assert usage.demand_forecast(spark, small).where("is_backtest").count() == 14 * 2  # two models before the last two weeks
     assert usage.demand_forecast(spark, write_warehouse(spark, f"{scratch_dir}/none", [], [user("a")])).count() == 0
+
+
+def test_sessions_cross_hours_and_end_after_a_pause(spark, scratch_dir):
+    times = ["09:10", "09:40", "10:10", "10:40:00.000001", "23:50", "23:59"]
+    requests = [request(i, "a", f"2025-09-01 {t}", status=500 if i == 5 else 200) for i, t in enumerate(times)]
+    requests.append(request(9, "a", "2025-09-02 00:20"))
+    base = write_warehouse(spark, f"{scratch_dir}/raw", requests, [user("a")])
+    rows = usage.user_sessions(spark, base).orderBy("session_number").collect()
+    assert [(r.session_number, r.n_requests, r.n_failed, r.ended_in_failure) for r in rows] == [
+        (1, 3, 0, False), (2, 1, 0, False), (3, 3, 1, False)]
+    assert (rows[0].session_start.hour, rows[0].session_end.hour, rows[2].session_end.day) == (9, 10, 2)
