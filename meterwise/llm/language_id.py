@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from meterwise.llm.tables import saved
+
 LETTERS = regex.compile(r"\p{L}+")
 LONGEST = 4
 UNKNOWN = "und"
@@ -58,23 +60,24 @@ def _count_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({"lang": langs, "size": sizes, "unit": units, "times": list(counts.values())})
 
 
-def fit(labelled: DataFrame, texts_per_language: int = 250, units_per_size: int = 20_000) -> LanguageModel:
+def fit(labelled: DataFrame, texts_per_language: int = 250, groups_per_language: int = 20_000) -> LanguageModel:
     """A model from the non-null ``text`` and ``lang`` of ``labelled``.
 
     It learns from about ``texts_per_language`` different texts of each language,
-    those with the smallest hashes, and keeps the ``units_per_size`` most frequent
-    words and letter groups of each length, which bounds its size.
+    those with the smallest hashes, which bounds its size.  It keeps all their words, and
+    of each length the ``groups_per_language`` most frequent letter groups of every language.
     """
     texts = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("text").alias("order"))
     first = Window.partitionBy("lang").orderBy("order")
-    last = (texts.select("lang", "order").distinct().withColumn("place", F.row_number().over(first))
-            .where(F.col("place") <= texts_per_language).groupBy("lang").agg(F.max("order").alias("last")))
+    # One row per language, written first so that Spark knows its size and sends it to the texts.
+    last = saved(texts.select("lang", "order").distinct().withColumn("place", F.row_number().over(first))
+            .where(F.col("place") <= texts_per_language).groupBy("lang").agg(F.max("order").alias("last")), "language_samples")
     sample = texts.join(last, "lang").where(F.col("order") <= F.col("last"))
+    frequent = Window.partitionBy("size", "lang").orderBy(F.desc("times"), "unit")
     units = (sample.select("lang", "text").mapInArrow(_count_units, "lang string, size long, unit string, times long")
-             .groupBy("size", "unit", "lang").agg(F.sum("times").alias("times"))
-             .groupBy("size", "unit").agg(F.sum("times").alias("all"), F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by")))
-    frequent = Window.partitionBy("size").orderBy(F.desc("all"), "unit")
-    table = units.withColumn("place", F.row_number().over(frequent)).where(F.col("place") <= units_per_size).toPandas()
+             .groupBy("size", "unit", "lang").agg(F.sum("times").alias("times")).withColumn("place", F.row_number().over(frequent))
+             .groupBy("size", "unit").agg(F.min("place").alias("place"), F.map_from_entries(F.collect_list(F.struct("lang", "times"))).alias("by")))
+    table = units.where((F.col("size") == 0) | (F.col("place") <= groups_per_language)).toPandas().sort_values(["size", "unit"], ignore_index=True)
     languages = sorted({lang for by in table["by"] for lang in by})
     counts = np.array([[by.get(lang, 0) for lang in languages] for by in table["by"]], float).reshape(len(table), len(languages))
     weights = np.zeros_like(counts)

@@ -193,6 +193,12 @@ def test_language_of_unseen_texts(spark, odd_docs):
     assert all(0 <= r.score <= 1 for r in language_id.identify(odd_docs, model).collect())
 
 
+def test_long_texts_in_one_language_leave_the_words_of_others(spark):
+    texts = [("aa", " ".join(words(i, 5000))) for i in range(6)] + [("bb", "seldom heard"), (None, "x"), ("cc", None)]
+    model = language_id.fit(spark.createDataFrame(texts, "lang string, text string"), groups_per_language=50)
+    assert model.languages == ["aa", "bb"] and {"seldom", "heard"} <= model.words.keys() and len(model.words) > 20_000
+
+
 def test_quality_votes_separate_held_out_texts(spark, odd_docs):
     good = [(i, " ".join(words(i, 60)), 1) for i in range(40)]
     bad = [(i, "$$$ ".join(words(i, 60)).upper(), 0) for i in range(40, 80)]
