@@ -292,9 +292,11 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     keyed = _per_text(docs, "key long, mark long", lambda doc_id, shingles, mark: {
         "key": (keys := join_keys(shingles, frequency)).view(np.int64), "mark": np.full(len(keys), mark)})
     in_key = Window.partitionBy("key").orderBy("mark")
-    stars = saved(keyed.withColumns({"leader": F.first("mark").over(in_key), "before": F.lag("mark").over(in_key)})
-                  .where("mark != leader AND mark != before").select("key", "mark", "leader"), "shared_blocks")
-    shared = stars.select("key", "mark").unionByName(stars.select("key", F.col("leader").alias("mark")).distinct())
+    whole_key = in_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = saved(keyed.withColumns({"leader": F.first("mark").over(whole_key), "last": F.last("mark").over(whole_key),
+                                      "before": F.lag("mark").over(in_key)})
+                   .where("leader != last AND (before IS NULL OR mark != before)").select("key", "mark", "leader"), "shared_blocks")
+    stars = shared.where("mark != leader")
 
     # Sets that agree on too few blocks with all others together have no similar one, and none is similar to one of quite another size.
     candidates = saved(shared.groupBy("mark", F.col("key").bitwiseAND(BAND_BITS - 1).alias("band")).count()
@@ -319,15 +321,17 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     grouped = connected_components(links)
 
     # Then all sets that share blocks and are not in one group yet: in families where many share one, pair by pair elsewhere.
+    of_key = Window.partitionBy("key")
     placed = saved(shared.join(candidates, "mark").join(grouped, F.col("mark") == F.col("node"), "left")
-                   .select("key", "mark", "size", F.coalesce("component", "mark").alias("group")), "placed_blocks")
-    split = (placed.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most"), F.count("*").alias("members"),
-                                       F.min("mark").alias("first")).where("least != most"))
-    crowded = placed.join(split.where(F.col("members") > FEW), "key").select(F.col("mark").alias("a"), F.col("first").alias("b"))
+                   .select("key", "mark", "size", F.coalesce("component", "mark").alias("group"))
+                   .withColumns({"least": F.min("group").over(of_key), "most": F.max("group").over(of_key),
+                                 "first": F.min("mark").over(of_key), "members": F.count("*").over(of_key)})
+                   .where("least != most").drop("least", "most"), "placed_blocks")
+    crowded = placed.where(F.col("members") > FEW).select(F.col("mark").alias("a"), F.col("first").alias("b"))
     families = saved(connected_components(crowded).select(F.col("node").alias("mark"), F.col("component").alias("family")), "text_families")
     links = links.unionByName(saved(family_links(families, sets, percent), "similar_texts"))
 
-    open_blocks = placed.join(split.where(F.col("members") <= FEW).select("key"), "key", "left_semi")
+    open_blocks = placed.where(F.col("members") <= FEW).select("key", "mark", "size", "group")
     one, other = open_blocks.alias("one"), open_blocks.alias("other")
     further = (one.join(other, F.expr("one.key = other.key AND one.group < other.group"))
                .groupBy(F.col("one.mark").alias("a"), F.col("other.mark").alias("b"))
