@@ -306,7 +306,8 @@ def group_texts(docs: DataFrame, percent: int = 75) -> DataFrame:
     def may_be_similar(agreeing: Column, one: Column, other: Column) -> Column:
         return (agreeing >= agreeing_blocks(F.greatest(one, other))) & (100 * F.least(one, other) >= percent * F.greatest(one, other))
 
-    texts = docs.select("doc_id", "text").join(candidates.select(F.col("doc_id").alias("first_id")).distinct(),
+    # Spark knows the size of this saved table, and sends it to the texts while it is small.
+    texts = docs.select("doc_id", "text").join(candidates.select(F.col("doc_id").alias("first_id")),
                                                F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     sets = saved(_per_text(texts, "mark long, shingles binary", lambda doc_id, shingles, mark: {
         "mark": mark, "shingles": shingles.tobytes()}).join(candidates, "mark", "left_semi")
