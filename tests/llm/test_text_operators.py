@@ -12,8 +12,8 @@ import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterwise.llm import (chunked_encoding, embedding_links, language_id, packing, quality_neighbours, quality_rules,
-                           sketch_join, surrogates, token_shards, url_filter)
+from meterwise.llm import (chunked_encoding, components, embedding_links, language_id, packing, quality_neighbours, quality_rules,
+                           sketch_join, surrogates, tables, token_shards, url_filter)
 from meterwise.llm.tokens import tokenizer_path
 from meterwise.session import run_folder
 
@@ -109,6 +109,30 @@ def test_similar_sets_meet_in_any_order_of_frequency():
         assert counts.max() >= 3 * max(len(one), len(other)) // 80 + 1
 
 
+def test_near_copies_gather_no_table_of_texts_on_the_driver(spark, monkeypatch):
+    plans = []
+
+    def saved(frame, job):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return tables.saved(frame, job)
+
+    monkeypatch.setattr(sketch_join, "saved", saved)
+    monkeypatch.setattr(components, "saved", saved)
+    text = words(3, 80)
+    docs = spark.createDataFrame([(i, " ".join(text[:70 + i]), None, None) for i in range(8)], DOCS)
+    found = sketch_join.group_texts(docs)
+    assert {r.component_id for r in found.collect()} == {0}
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) > 10 and not [plan for plan in plans if "Broadcast" in plan]
+
+
+def test_id_filter_passes_every_id_and_few_others(spark):
+    ids = spark.createDataFrame([(i * 7919,) for i in range(1000)] + [(None,)], "doc_id long")
+    bits = np.unpackbits(sketch_join.id_filter(ids), bitorder="little")
+    places = [r.place - 1 for r in ids.select(sketch_join.filter_place("doc_id").alias("place")).collect()]
+    assert bits[places].all() and bits.sum() == len(set(places))
+
+
 def test_near_copies_equal_brute_force(spark, odd_docs):
     texts = {}
     for seed, size in enumerate([3, 12, 40, 70, 150, 260, 700, 1500]):
