@@ -24,10 +24,15 @@ HOURLY_STATE = T.StructType([
 QUALITY_COUNTS = ["n_records", "n_null_cost", "n_unknown_model", "n_bad_status", "n_late"]
 
 
-def request_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Request records landing as Parquet files, read with the declared schema."""
+def request_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Request records landing as Parquet files, read with the declared schema.
+
+    A micro-batch takes up to 1 GB of files, or ``files_per_trigger`` of them: its
+    fixed costs are then paid per amount of data, not per file.
+    """
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", 1 << 30)
     return (spark.readStream.schema(schemas.API_REQUESTS)
-            .option("maxFilesPerTrigger", files_per_trigger)
+            .option(*limit)
             .option("recursiveFileLookup", True)
             .parquet(landing_dir))
 

@@ -89,6 +89,14 @@ def test_older_delivery_after_a_newer_one_leaves_its_day_empty(spark, scratch_di
     assert store.read_days([20250902]).isEmpty() and store.read_days([20250903]).count() == 1
 
 
+def test_stream_takes_many_small_files_in_one_batch(spark, scratch_dir):
+    rows = spark.createDataFrame([_req(f"r{i}", "u", T0, T0) for i in range(12)], schemas.API_REQUESTS)
+    rows.repartition(6).write.parquet(f"{scratch_dir}/landing/many")
+    query = jobs.start_request_ingest(jobs.request_stream(spark, f"{scratch_dir}/landing"), f"{scratch_dir}/req", f"{scratch_dir}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 0 and RequestStore(spark, f"{scratch_dir}/req").read().count() == 12
+
+
 def _land(spark, folder, name, rows):
     spark.createDataFrame(rows, schemas.API_REQUESTS).coalesce(1).write.parquet(f"{folder}/landing/{name}")
     return jobs.request_stream(spark, f"{folder}/landing")
