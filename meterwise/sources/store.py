@@ -53,7 +53,7 @@ class RequestStore:
     """Deliveries of requests, filed by day; ``read`` gives the latest one of each request.
 
     Batches may be merged in any order and more than once.  Tables kept per
-    day are fed through ``merge_by_day``, which files a request's latest
+    day are fed through ``merge_by_day``, which also files a request's latest
     delivery under every day the request has had, so one day's files tell which
     requests belong to it.  A store is fed by one of the two methods only.
     """
@@ -84,16 +84,27 @@ class RequestStore:
     def merge_by_day(self, batch: DataFrame, staging_root: str) -> list[int]:
         """Add a batch and return every day that its requests have, or had before."""
         incoming = batch.select(self.schema.names).withColumn("filed", day_of(self.event_time))
-        stored = self._deliveries().join(incoming.select("request_id").distinct(), "request_id", "left_semi")
-        of_request = Window.partitionBy("request_id")
-        latest = (incoming.unionByName(stored).withColumn("days", F.collect_set("filed").over(of_request))
-                  .withColumn("rank", F.row_number().over(of_request.orderBy(F.col("ingested_at").desc())))
-                  .where("rank = 1").select(*self.schema.names, F.explode("days").alias("filed")))
+        stored = self._deliveries()
         stage = f"{staging_root.rstrip('/')}/{uuid.uuid4().hex}"
-        latest.write.parquet(stage)
-        staged = self.spark.read.schema(latest.schema).parquet(stage)
-        staged.write.mode("append").partitionBy("filed").parquet(self.path)
-        return sorted(row.filed for row in staged.select("filed").distinct().collect())
+
+        # Few requests ever change their day.  They are found by hashes alone, so whole rows stay where they are.
+        hashed = F.xxhash64("request_id").alias("hashed")
+        several_days = (stored.select(hashed, "filed", F.lit(False).alias("new"))
+                        .unionByName(incoming.select(hashed, "filed", F.lit(True).alias("new")))
+                        .groupBy("hashed").agg(F.min("filed").alias("least"), F.max("filed").alias("most"), F.max("new").alias("new"))
+                        .where("new AND least < most").select("hashed"))
+        several_days.write.parquet(f"{stage}/requests")
+        requests = self.spark.read.schema(several_days.schema).parquet(f"{stage}/requests")
+
+        of_request = Window.partitionBy("request_id")
+        moved = (stored.unionByName(incoming).join(requests, F.xxhash64("request_id") == F.col("hashed"), "left_semi")
+                 .withColumn("days", F.collect_set("filed").over(of_request))
+                 .withColumn("rank", F.row_number().over(of_request.orderBy(F.col("ingested_at").desc())))
+                 .where("rank = 1").select(*self.schema.names, F.explode("days").alias("filed")))
+        moved.write.parquet(f"{stage}/moved")
+        added = incoming.unionByName(self.spark.read.schema(moved.schema).parquet(f"{stage}/moved"))
+        added.write.mode("append").partitionBy("filed").parquet(self.path)
+        return sorted(row.filed for row in added.select("filed").distinct().collect())
 
     def compact_into(self, path: str) -> RequestStore:
         """A new store at ``path`` with one delivery of each request; this one stays as it is."""

@@ -89,6 +89,16 @@ def test_older_delivery_after_a_newer_one_leaves_its_day_empty(spark, scratch_di
     assert store.read_days([20250902]).isEmpty() and store.read_days([20250903]).count() == 1
 
 
+def test_requests_that_keep_their_day_are_filed_without_a_shuffle_of_whole_rows(spark, scratch_dir):
+    store = RequestStore(spark, f"{scratch_dir}/store")
+    rows = spark.createDataFrame([_req(f"r{i}", "u", T0 + (i % 20) * DAY, T0 + (i % 20) * DAY) for i in range(200)], schemas.API_REQUESTS)
+    days = store.merge_by_day(rows.coalesce(1), f"{scratch_dir}/s")
+    files = spark.read.parquet(f"{scratch_dir}/store").inputFiles()
+    assert len(days) == len(files) == 20  # one task wrote them all
+    assert store.merge_by_day(rows.where("request_id = 'r1'"), f"{scratch_dir}/s") == days[1:2]
+    assert store.read_days(days).count() == 200
+
+
 def test_stream_takes_many_small_files_in_one_batch(spark, scratch_dir):
     rows = spark.createDataFrame([_req(f"r{i}", "u", T0, T0) for i in range(12)], schemas.API_REQUESTS)
     rows.repartition(6).write.parquet(f"{scratch_dir}/landing/many")
