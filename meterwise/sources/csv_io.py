@@ -13,9 +13,12 @@ from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# A file whose values may hold line breaks is read by one task, so files are kept short.
+ROWS_PER_FILE = 500_000
 
-def write_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8")
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    (df.write.mode("errorifexists").option("maxRecordsPerFile", rows_per_file).option("header", True).option("encoding", "UTF-8")
      .option("quote", '"').option("escape", '"').option("escapeQuotes", True)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("dateFormat", "yyyy-MM-dd").option("timestampNTZFormat", TIMESTAMP_FORMAT)

@@ -78,3 +78,10 @@ def test_jdbc_round_trip_in_embedded_database(spark, sf0001):
     again = jdbc.round_trip(catalog, url, "MODEL_CATALOG", "context_window_k", 3, jdbc.DERBY_DRIVER)
     assert back.count() == 6 and again.count() == 6
     assert again.exceptAll(catalog).count() == 0 and catalog.exceptAll(again).count() == 0
+
+
+def test_csv_files_are_kept_short(spark, scratch_dir):
+    rows = spark.range(10).coalesce(1)
+    csv_io.write_csv(rows, f"{scratch_dir}/short", rows_per_file=3)
+    back = csv_io.read_csv(spark, f"{scratch_dir}/short", rows.schema)
+    assert len(back.inputFiles()) == 4 and sorted(r.id for r in back.collect()) == list(range(10))
