@@ -34,12 +34,14 @@ def late_arrivals_report(requests: DataFrame) -> DataFrame:
 def duplicate_deliveries_report(requests: DataFrame) -> DataFrame:
     """Requests delivered two or more times, with copies, versions and status changes.
 
-    Versions are distinct whole rows, nulls comparing equal.
+    Versions are distinct whole rows, nulls comparing equal.  They are told apart
+    by a 64-bit hash within their request, so tasks hold no whole rows.
     """
+    version = F.xxhash64(*requests.columns, *[F.col(name).isNull() for name in requests.columns])
     status = F.coalesce(F.col("http_status").cast("int"), F.lit(-1 << 20))
     per_request = requests.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
-        F.count_distinct(F.struct(*requests.columns)).alias("n_versions"),
+        F.count_distinct(version).alias("n_versions"),
         F.min("ingested_at").alias("first_ingested_at"),
         F.max("ingested_at").alias("last_ingested_at"),
         (F.min(status) != F.max(status)).alias("status_changed"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterwise import schemas
-from meterwise.operators import metrics, quality
+from meterwise.operators import deliveries, metrics, quality
 from meterwise.plans.incremental import FactRefresher
 from meterwise.plans.marts import StarMart
 from meterwise.sources.store import RequestStore
@@ -145,3 +145,12 @@ def test_traffic_statistics_of_an_empty_fact_are_null(spark):
     empty = spark.createDataFrame([], "latency_ms decimal(10,1), tokens_input int, http_status int, safety_flag boolean")
     assert set(metrics.distribution_profile(empty).first()) == {None}
     assert not any(r.passed for r in quality.check_distributions(empty).collect())
+
+
+def test_versions_of_a_request_differ_by_where_a_null_is_and_hold_no_whole_rows(spark):
+    rows = [("r1", 5, None, T0), ("r1", None, 5, T0), ("r1", None, 5, T0), ("r2", 1, 1, T0)]
+    log = spark.createDataFrame(rows, "request_id string, tokens_input int, http_status int, ingested_at timestamp_ntz")
+    report = deliveries.duplicate_deliveries_report(log)
+    assert [(r.request_id, r.n_deliveries, r.n_versions, r.status_changed) for r in report.collect()] == [("r1", 3, 2, True)]
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "struct(" not in plan
