@@ -90,6 +90,14 @@ def _unique_rows(layer: str, tables: dict[str, DataFrame], keys: dict[str, list[
     return out
 
 
+def _orphan_row(table: DataFrame, name: str, column: str, parents: DataFrame) -> DataFrame:
+    """Rows without a parent; they are counted per key first, so that keys are shuffled and not rows."""
+    per_key = table.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.join(parents, column, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n_failures")).select(
+        F.lit("marts").alias("layer"), F.lit("relationships").alias("check_name"), F.lit(name).alias("table_name"),
+        F.lit(column).alias("column_name"), "n_failures")
+
+
 def run_checks(spark: SparkSession, raw: dict[str, DataFrame], marts: dict[str, DataFrame]) -> DataFrame:
     """One row per declared check with its failure count."""
     frames = [row_rules("staging", name, table, RAW_VALUES) for name, table in raw.items()]
@@ -97,9 +105,7 @@ def run_checks(spark: SparkSession, raw: dict[str, DataFrame], marts: dict[str,
     frames += _unique_rows("staging", raw, {t: [k] for t, k in TABLE_KEYS.items()})
     frames += _unique_rows("marts", marts, MART_KEYS)
     for child, ccol, parent, pcol in MART_RELATIONSHIPS:
-        orphans = marts[child].filter(F.col(ccol).isNotNull()).join(
-            marts[parent].select(F.col(pcol).alias(ccol)), ccol, "left_anti")
-        frames.append(_count_row("marts", "relationships", child, ccol, orphans))
+        frames.append(_orphan_row(marts[child], child, ccol, marts[parent].select(F.col(pcol).alias(ccol))))
     frames.append(_count_row("marts", "reconcile_cost", "fct_api_requests", "cost_usd",
                              quality.reconcile_cost(marts["fct_api_requests"], marts["dim_models"])))
     frames.append(_count_row("marts", "reconcile_marts", "fct_api_requests_sf", None,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from meterwise.plans import checks
+from meterwise.plans import checks, suite
 from tests.oracle import assert_matches
 
 CASES = [
@@ -57,3 +57,10 @@ def test_reconcile_marts_fires_on_difference(spark):
     fewer = spark.createDataFrame([("a", D("1.000001"))], ddl)
     assert reconcile_marts(star, same).count() == 0
     assert reconcile_marts(star, fewer).count() == 1
+
+
+def test_rows_without_a_parent_are_counted_after_their_keys_are(spark):
+    rows = spark.createDataFrame([("a",), ("b",), ("b",), ("c",), (None,)], "k string")
+    counted = suite._orphan_row(rows, "t", "k", rows.where("k = 'a'"))
+    assert counted.first().n_failures == 3
+    assert suite._orphan_row(rows, "t", "k", rows).first().n_failures == 0
