@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise import schemas
-from meterwise.functions.times import ntz_micros
 from meterwise.operators import dimensions as dims
 from meterwise.operators.facts import FACT_COLUMNS, build_fact
 from meterwise.session import run_folder
@@ -32,21 +31,22 @@ def arrival_batches(requests: DataFrame, n_batches: int) -> list[DataFrame]:
     """Split a request table into ``n_batches`` consecutive ranges of ingested_at.
 
     The boundaries are approximate quantiles of the arrival time (a few
-    scalars); every row falls in exactly one batch.
+    scalars); every row falls in exactly one batch.  They are compared with the
+    column as it is stored, so a reader can skip what lies outside a batch.
     """
-    micros = ntz_micros("ingested_at")
     if n_batches <= 1:
         return [requests]
+    arrived = F.col("ingested_at")
     probs = [i / n_batches for i in range(1, n_batches)]
-    cuts = requests.select(F.percentile_approx(micros, probs, 10000).alias("q")).first().q or []
-    bounds = [None] + sorted(set(cuts)) + [None]
+    cuts = requests.select(F.percentile_approx(arrived, probs, 10000).alias("q")).first().q or []
+    bounds = [None] + [F.lit(str(cut)).cast("timestamp_ntz") for cut in sorted(set(cuts))] + [None]
     out = []
     for lo, hi in zip(bounds[:-1], bounds[1:]):
         cond = F.lit(True)
         if lo is not None:
-            cond = cond & (micros >= F.lit(lo))
+            cond = cond & (arrived >= lo)
         if hi is not None:
-            cond = cond & (micros < F.lit(hi))
+            cond = cond & (arrived < hi)
         out.append(requests.filter(cond))
     return out
 

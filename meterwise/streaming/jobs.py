@@ -21,6 +21,9 @@ LATE_ARRIVAL_SECONDS = 3600
 HOURLY_STATE = T.StructType([
     *(schemas.API_REQUESTS[name] for name in ["request_id", "ingested_at", "model_id", "cost_usd"]),
     T.StructField("window_start", T.TimestampNTZType())])
+# What daily usage is made of; the other columns of a request are not stored for it.
+USAGE_STATE = T.StructType([schemas.API_REQUESTS[name] for name in [
+    "request_id", "ingested_at", "user_id", "request_timestamp", "tokens_total", "cost_usd"]])
 QUALITY_COUNTS = ["n_records", "n_null_cost", "n_unknown_model", "n_bad_status", "n_late"]
 
 
@@ -123,7 +126,7 @@ def start_user_daily_usage(stream: DataFrame, store_path: str, out_path: str, st
                            checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep per-user daily usage current: each micro-batch rebuilds the days its requests have or had."""
     spark = stream.sparkSession
-    store = RequestStore(spark, store_path)
+    store = RequestStore(spark, store_path, USAGE_STATE)
 
     def handle(df: DataFrame, _epoch: int) -> None:
         days = store.merge_by_day(df, staging_root)

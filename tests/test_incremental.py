@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from meterwise import schemas
 from meterwise.operators import deliveries, metrics, quality
-from meterwise.plans.incremental import FactRefresher
+from meterwise.plans.incremental import FactRefresher, arrival_batches
 from meterwise.plans.marts import StarMart
 from meterwise.sources.store import RequestStore
 from meterwise.sources.tables import RawTables
@@ -131,6 +131,26 @@ def test_usage_counts_a_moved_request_once_after_a_stop_between_writes(spark, sc
     assert {r.usage_date.day: r.n_requests for r in usage} == {2: 1, 3: 1}
 
 
+def test_usage_stores_only_the_columns_it_is_made_of(spark, scratch_dir):
+    stream = _land(spark, scratch_dir, "a", [_req("r1", "u", T0, T0), _req("r1", "u", T0, T0 + DAY, cost="0.000200")])
+    jobs.start_user_daily_usage(stream, f"{scratch_dir}/req", f"{scratch_dir}/usage", f"{scratch_dir}/stg",
+                                f"{scratch_dir}/checkpoint").awaitTermination()
+    assert set(spark.read.parquet(f"{scratch_dir}/req").columns) == {*jobs.USAGE_STATE.names, "filed"}
+    assert not {"latency_ms", "endpoint_path", "model_id"} & set(jobs.USAGE_STATE.names)
+    found = jobs.read_user_daily_usage(spark, f"{scratch_dir}/usage").collect()
+    assert [tuple(r) for r in found] == [("u", T0.date(), 1, 30, D("0.000200"))]
+
+
+def test_arrival_batches_hold_every_row_once_and_let_the_reader_skip_rows(spark, scratch_dir):
+    arrived = [T0 + datetime.timedelta(microseconds=i // 2) for i in range(40)]
+    rows = [_req(f"r{i}", "u", T0, at) for i, at in enumerate(arrived)]
+    spark.createDataFrame(rows, schemas.API_REQUESTS).write.parquet(f"{scratch_dir}/log")
+    batches = arrival_batches(spark.read.schema(schemas.API_REQUESTS).parquet(f"{scratch_dir}/log"), 4)
+    found = [sorted(r.ingested_at for r in batch.collect()) for batch in batches]
+    assert len(found) == 4 and all(found) and sum(found, []) == arrived
+    assert "GreaterThanOrEqual(ingested_at" in batches[1]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quality_monitor_counts_records_that_land_newest_first(spark, sf0001, scratch_dir):
     catalog = spark.read.parquet(os.path.join(sf0001, "model_catalog.parquet"))
     for name, days in [("a", 5), ("b", 0), ("c", 5)]:
